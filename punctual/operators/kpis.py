@@ -299,3 +299,16 @@ def kpi_json_records(route_kpi: DataFrame, airport_kpi: DataFrame) -> DataFrame:
         ).alias("record"),
     )
     return r.unionByName(a)
+
+
+def approx_route_day_p90(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p90 departure delay per route-day, one of the group's values.
+
+    ``percentile_approx`` keeps a bounded summary per group; its rank error is
+    at most ``flights / accuracy``. Flight counts stay exact.
+    """
+    d = delay_or_zero()
+    return facts.groupBy("flight_date", route_label().alias("route")).agg(
+        F.count(F.lit(1)).cast("int").alias("flights"),
+        F.percentile_approx(d, 0.9, accuracy).cast("int").alias("approx_p90"),
+    )

@@ -59,7 +59,7 @@ def contested_labels(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_contested(cand: DataFrame) -> DataFrame:
+def _resolve_contested(cand: DataFrame, decided: DataFrame) -> DataFrame:
     """Accept or reject candidate loads that touch contested label groups.
 
     ``cand`` holds one row per (seq, flight_date, route, origin, destination):
@@ -68,9 +68,7 @@ def _resolve_contested(cand: DataFrame) -> DataFrame:
     each group's loads, so a group's claim is the pair of its first accepted
     load, and a ready load is accepted iff it agrees with every claim.
     """
-    spark = cand.sparkSession
     cand = cut_lineage(cand)
-    decided = spark.createDataFrame([], "seq int, ok boolean")
     while True:
         undecided = cand.join(decided, "seq", "left_anti")
         if undecided.isEmpty():
@@ -109,12 +107,15 @@ def _resolve_contested(cand: DataFrame) -> DataFrame:
         decided = cut_lineage(decided.unionByName(verdict))
 
 
-def load_decisions(rows: DataFrame) -> DataFrame:
+def load_decisions(rows: DataFrame, prior_facts: DataFrame | None = None) -> DataFrame:
     """One row per load with its checks and verdict, in apply order.
 
-    ``rows`` are distinct staged rows. Columns: load_id, seq, loaded_at, rows,
-    repeated_keys, too_long, label_clash, accepted.
+    ``rows`` are distinct staged rows. ``prior_facts``, when given, is a fact
+    table the loads are applied on top of; its route pairs hold their labels
+    from the start (as a load with ``seq`` 0). Columns: load_id, seq,
+    loaded_at, rows, repeated_keys, too_long, label_clash, accepted.
     """
+    spark = rows.sparkSession
     seq = load_sequence(rows)
     sizes = rows.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -133,11 +134,20 @@ def load_decisions(rows: DataFrame) -> DataFrame:
     )
     base = cut_lineage(base)
 
-    pairs = route_pairs(rows)
-    touches = pairs.join(contested_labels(pairs), ["flight_date", "route"]).join(
-        base.select("load_id", "seq", "base_ok"), "load_id"
-    )
-    touches = cut_lineage(touches)
+    pairs = route_pairs(rows).join(base.select("load_id", "seq", "base_ok"), "load_id")
+    decided = spark.createDataFrame([], "seq int, ok boolean")
+    if prior_facts is not None:
+        prior = (
+            prior_facts.select("flight_date", "origin", "destination")
+            .distinct()
+            .select(
+                F.lit(None).cast("long").alias("load_id"), "flight_date", "origin", "destination",
+                route_label().alias("route"), F.lit(0).alias("seq"), F.lit(True).alias("base_ok"),
+            )
+        )
+        pairs = pairs.unionByName(prior)
+        decided = spark.createDataFrame([(0, True)], "seq int, ok boolean")
+    touches = cut_lineage(pairs.join(contested_labels(pairs), ["flight_date", "route"]))
     # A load bringing two different pairs to one contested group clashes with itself.
     self_clash = (
         touches.groupBy("seq", "flight_date", "route")
@@ -150,7 +160,7 @@ def load_decisions(rows: DataFrame) -> DataFrame:
     cand = touches.where("base_ok").join(self_clash, "seq", "left_anti").select(
         "seq", "flight_date", "route", "origin", "destination"
     )
-    resolved = _resolve_contested(cand)
+    resolved = _resolve_contested(cand, decided)
 
     accepted = (
         base.join(self_clash, "seq", "left")
@@ -162,8 +172,11 @@ def load_decisions(rows: DataFrame) -> DataFrame:
     )
     # Whether a load would clash with the facts before it, accepted or not:
     # the first accepted load of each group claims the group's pair.
+    accepted_seqs = accepted.where("accepted").select("seq")
+    if prior_facts is not None:
+        accepted_seqs = accepted_seqs.unionByName(spark.createDataFrame([(0,)], "seq int"))
     first_accepted = (
-        touches.join(accepted.where("accepted").select("seq"), "seq")
+        touches.join(accepted_seqs, "seq")
         .groupBy("flight_date", "route")
         .agg(
             F.min("seq").alias("claim_seq"),

@@ -7,6 +7,7 @@ written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, from the session.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    reaches. Only a single-machine ``local`` session without the setting gets
+    a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="punctual-")
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
