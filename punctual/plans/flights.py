@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, on_time_flag, route_label
 from punctual.functions.text import over_limit
-from punctual.operators import changes, kpis, quality, tails
+from punctual.operators import changes, kpis, models, network, quality, tails
 from punctual.operators.facts import build_facts, upsert
 from punctual.operators.loads import load_decisions
 from punctual.plans.transform import TransformJob, fold_loads, run_report
@@ -344,3 +344,41 @@ def approx_distinct_tails_per_origin_day(spark: SparkSession, data_dir: str) ->
 
 def delay_propagation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails.delay_propagation(tails.latest_leg_versions(staged_rows(spark, data_dir)))
+
+
+# --- the route network --------------------------------------------------------------------------
+
+
+def route_network_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest legs from the busiest origin to every reachable airport."""
+    facts = cut_lineage(final_facts(spark, data_dir).select("origin", "destination"))
+    return network.hops_from(network.route_edges(facts), network.busiest_origin(facts))
+
+
+def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports grouped into connected parts of the undirected route network."""
+    return network.connected_components(network.route_edges(final_facts(spark, data_dir)))
+
+
+def airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of airports over the leg-weighted route network."""
+    return network.pagerank(network.route_edges(final_facts(spark, data_dir)))
+
+
+# --- models and monitoring ----------------------------------------------------------------------
+
+
+def departure_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.departure_delay_regression(final_facts(spark, data_dir))
+
+
+def on_time_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.on_time_classifier(final_facts(spark, data_dir))
+
+
+def route_day_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.route_day_anomalies(kpis.route_day_kpi(final_facts(spark, data_dir)))
+
+
+def route_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.route_delay_forecast(final_facts(spark, data_dir))
