@@ -88,8 +88,12 @@ def fold_loads(rows: DataFrame, prior_facts: DataFrame | None = None) -> Folded:
     return Folded(decisions, versions, facts)
 
 
-def run_report(folded: Folded, run_offset: int = 0, duration_ms: int | None = None) -> DataFrame:
-    """One row per load: run order, outcome, rows merged and KPI sizes after it."""
+def run_report(folded: Folded, run_offset: int = 0, duration_ms: int | None = None,
+               base_counts: tuple[int, int] = (0, 0)) -> DataFrame:
+    """One row per load: run order, outcome, rows merged and KPI sizes after it.
+
+    ``base_counts`` are KPI rows (route, airport) on dates the loads do not touch.
+    """
     counts = cumulative_key_counts(folded.versions, folded.decisions)
     ok = F.col("accepted")
     return (
@@ -99,8 +103,8 @@ def run_report(folded: Folded, run_offset: int = 0, duration_ms: int | None = No
             (F.col("seq") + F.lit(run_offset)).cast("int").alias("run_order"),
             F.when(ok, "success").otherwise("failed").alias("status"),
             F.when(ok, F.col("rows")).cast("long").alias("fact_rows"),
-            F.when(ok, F.col("route_kpi_rows")).cast("long").alias("route_kpi_rows"),
-            F.when(ok, F.col("airport_kpi_rows")).cast("long").alias("airport_kpi_rows"),
+            F.when(ok, F.col("route_kpi_rows") + F.lit(base_counts[0])).cast("long").alias("route_kpi_rows"),
+            F.when(ok, F.col("airport_kpi_rows") + F.lit(base_counts[1])).cast("long").alias("airport_kpi_rows"),
             F.lit(duration_ms).cast("long").alias("duration_ms"),
         )
     )
@@ -164,27 +168,46 @@ class TransformJob:
         if pending.isEmpty():
             return current
         self._step("pending_loads")
-        folded = fold_loads(pending, prior_facts)
+        # Only the flight dates the pending loads touch can change: the leg key
+        # and both KPI keys contain the date, and label clashes are per date.
+        touched = cut_lineage(pending.select("flight_date").distinct())
+        prior_touched = None
+        if prior_facts is not None:
+            prior_touched = prior_facts.join(touched, "flight_date", "left_semi")
+        folded = fold_loads(pending, prior_touched)
         self._step("validate_loads")
         target = 1 if current is None else current + 1
         base = self.store.version_path(target)
         seq_to_load = folded.decisions.select("seq", "load_id")
         hint = folded.decisions.agg(F.sum("rows")).first()[0] or 0
-        dates = folded.facts.select("flight_date").distinct().count()
-        write_by_date(folded.facts, f"{base}/facts", LEG_KEY, rows_hint=hint, dates_hint=dates)
+        facts_out = folded.facts
+        if prior_facts is not None:
+            facts_out = prior_facts.join(touched, "flight_date", "left_anti").unionByName(folded.facts)
+            hint += self.facts(current).count()
+        dates = touched.count() if prior_facts is None else max(touched.count(), 1) + self._date_count(current)
+        write_by_date(facts_out, f"{base}/facts", LEG_KEY, rows_hint=hint, dates_hint=dates)
         self._step("refresh_fact")
-        facts = self.facts_at(base)
-        write_by_date(route_day_kpi(facts), f"{base}/kpi_route", ["route"])
+        facts = self.facts_at(base).join(touched, "flight_date", "left_semi")
+        route = route_day_kpi(facts)
+        airport = airport_day_kpi(facts)
+        kept_route = kept_airport = None
+        if current is not None:
+            kept_route = self.route_kpi(current).join(touched, "flight_date", "left_anti")
+            kept_airport = self.airport_kpi(current).join(touched, "flight_date", "left_anti")
+            route = kept_route.unionByName(route)
+            airport = kept_airport.unionByName(airport)
+        write_by_date(route, f"{base}/kpi_route", ["route"])
         self._step("kpi_delay_by_route_day")
-        write_by_date(airport_day_kpi(facts), f"{base}/kpi_airport", ["airport"])
+        write_by_date(airport, f"{base}/kpi_airport", ["airport"])
         self._step("kpi_on_time_by_airport_day")
-        (
+        changes = (
             fact_change_rows(folded.versions)
             .join(seq_to_load, "seq")
             .select(*LEG_KEY, "load_id", "change", "delay_changed")
-            .write.mode("overwrite")
-            .parquet(f"{base}/changes")
         )
+        if current is not None:
+            changes = self.changes(current).unionByName(changes)
+        changes.write.mode("overwrite").parquet(f"{base}/changes")
         self._step("change_rows")
         new_ledger = folded.decisions.select(
             "load_id",
@@ -195,7 +218,10 @@ class TransformJob:
             new_ledger = ledger.unionByName(new_ledger)
         new_ledger.coalesce(1).write.mode("overwrite").parquet(f"{base}/ledger")
         elapsed = int((time.monotonic() - started) * 1000)
-        report = run_report(folded, offset, elapsed)
+        base_counts = (0, 0)
+        if current is not None:
+            base_counts = (kept_route.count(), kept_airport.count())
+        report = run_report(folded, offset, elapsed, base_counts)
         if current is not None:
             report = self.runs(current).unionByName(report)
         report.coalesce(1).write.mode("overwrite").parquet(f"{base}/runs")
@@ -203,5 +229,8 @@ class TransformJob:
         self._step("publish")
         return target
 
+    def _date_count(self, version: int) -> int:
+        return self.route_kpi(version).select("flight_date").distinct().count()
+
     def facts_at(self, base: str) -> DataFrame:
         return self.spark.read.schema(FACT_SCHEMA).parquet(f"{base}/facts").select(*FACT_COLUMNS)
