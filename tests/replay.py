@@ -65,3 +65,32 @@ def facts_frame(facts: dict) -> pd.DataFrame:
         row["arr_delay_min"] = minutes(v["sched_arr_ts"], v["actual_arr_ts"])
         out.append(row)
     return pd.DataFrame(out)
+
+
+def _q2(num: int, den: int) -> decimal.Decimal:
+    return (decimal.Decimal(num) / decimal.Decimal(den)).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+
+
+def _p90(values: list[int]) -> decimal.Decimal:
+    v = sorted(values)
+    n = len(v)
+    lo = 9 * (n - 1) // 10
+    frac = decimal.Decimal(9 * (n - 1) % 10) / 10
+    hi = min(lo + 1, n - 1)
+    return (decimal.Decimal(v[lo]) + frac * (v[hi] - v[lo])).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+
+
+def route_kpi(facts: pd.DataFrame) -> dict:
+    out = {}
+    for (day, o, d), g in facts.groupby(["flight_date", "origin", "destination"]):
+        ds = [0 if pd.isna(x) else int(x) for x in g["dep_delay_min"]]
+        out[(day, f"{o}-{d}")] = (len(ds), _q2(sum(ds), len(ds)), _p90(ds))
+    return out
+
+
+def airport_kpi(facts: pd.DataFrame) -> dict:
+    out = {}
+    for (day, o), g in facts.groupby(["flight_date", "origin"]):
+        ds = [0 if pd.isna(x) else int(x) for x in g["dep_delay_min"]]
+        out[(day, o)] = (len(ds), _q2(100 * sum(1 for x in ds if x <= 15), len(ds)))
+    return out
