@@ -94,3 +94,28 @@ def airport_kpi(facts: pd.DataFrame) -> dict:
         ds = [0 if pd.isna(x) else int(x) for x in g["dep_delay_min"]]
         out[(day, o)] = (len(ds), _q2(100 * sum(1 for x in ds if x <= 15), len(ds)))
     return out
+
+
+def replay_snapshots(staged: pd.DataFrame):
+    """Yield (load_id, accepted, facts dict before, facts dict after) for every load in order."""
+    rows = staged.drop_duplicates("row_id")
+    order = rows.groupby("load_id")["created_at"].min().reset_index().sort_values(["created_at", "load_id"])
+    facts: dict = {}
+    for load_id in order["load_id"]:
+        before = facts
+        facts, ok = replay_from(facts, rows[rows["load_id"] == load_id])
+        yield load_id, ok, before, facts
+
+
+def replay_from(facts: dict, batch: pd.DataFrame):
+    keys = [tuple(r) for r in batch[KEY].itertuples(index=False)]
+    ok = len(set(keys)) == len(keys) and not any(too_long(r) for _, r in batch.iterrows())
+    trial = dict(facts)
+    if ok:
+        for _, r in batch.iterrows():
+            trial[tuple(r[k] for k in KEY)] = {t: r[t] for t in TS}
+        labels = {}
+        for k in trial:
+            labels.setdefault((k[0], f"{k[3]}-{k[4]}"), set()).add((k[3], k[4]))
+        ok = all(len(v) == 1 for v in labels.values())
+    return (trial if ok else facts), ok
