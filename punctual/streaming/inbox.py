@@ -1,54 +1,58 @@
 """Streaming ingestion of flight CSV files dropped into an inbox folder.
 
-Each landed file is judged whole by the loader's rules (see
-:mod:`punctual.sources.uploads`). The file source's checkpoint records which
-files were processed, so a file is ingested once even across restarts; the
-receipts of a replayed micro-batch overwrite their own batch folder.
-Accepted files replace the staging table in upload order; rejected files'
-failing lines go to a quarantine folder.
+The stream is driven by upload records (one row per uploaded file, as the
+upload endpoint writes them); each micro-batch reads the text of its uploads'
+files and judges every file whole by the loader's rules (see
+:mod:`punctual.sources.uploads`). Driving by records rather than by file
+listing matters for empty uploads: file sources skip zero-length files, but
+an empty upload still needs its rejection receipt.
+
+The stream's checkpoint records which upload records were processed, so an
+upload is ingested once even across restarts; a replayed micro-batch
+rewrites its own receipts. Accepted files replace the staging table in
+upload order; rejected files' failing lines go to a quarantine folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctual.sources import uploads
-
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 from punctual.streaming.sink import write_batch
 
 
-def inbox_stream(spark: SparkSession, inbox_dir: str, files_per_batch: int = 1,
-                 name_glob: str = "*") -> DataFrame:
-    """Whole files from the inbox as (landed_path, text), empty files included.
-
-    Files are read whole (they are bounded uploads) and decoded as UTF-8.
-    """
+def upload_record_stream(spark: SparkSession, records_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Upload records landing as parquet files, oldest first."""
     return (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
+        spark.readStream.schema(uploads.UPLOAD_FILES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", name_glob)
-        .load(inbox_dir)
-        .select(F.col("path").alias("landed_path"), F.decode("content", "UTF-8").alias("text"))
+        .parquet(records_dir)
+    )
+
+
+def lines_from_files(spark: SparkSession, inbox_glob: str, id_pattern: str) -> DataFrame:
+    """Lines of the inbox files as (upload_id, line_no, line); the id comes from the file path."""
+    files = spark.read.text(inbox_glob, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_path"), id_pattern, 1).cast("long").alias("upload_id"),
+        F.col("value").alias("text"),
+    )
+    return files.where(F.col("text") != "").select(
+        "upload_id",
+        F.posexplode(F.split(F.regexp_replace("text", r"\n$", ""), "\n", -1)).alias("line_no", "line"),
     )
 
 
-def start_inbox_ingest(files: DataFrame, upload_meta: DataFrame, out_dir: str, checkpoint_dir: str,
-                       id_pattern: str = r"([0-9]+)[^/]*$", available_now: bool = True) -> StreamingQuery:
-    """Ingest each landed file; ``upload_meta`` maps the upload id in the file path to its upload row."""
+def start_inbox_ingest(records: DataFrame, lines_for: Callable[[DataFrame], DataFrame], out_dir: str,
+                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest the uploads of each micro-batch; ``lines_for`` returns the lines of given uploads."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select(
-            F.regexp_extract("landed_path", id_pattern, 1).cast("long").alias("upload_id"), "text"
-        )
-        meta = upload_meta.join(landed.select("upload_id").distinct(), "upload_id", "left_semi")
-        lines = landed.where(F.col("text") != "").select(
-            "upload_id",
-            F.posexplode(F.split(F.regexp_replace("text", r"\n$", ""), "\n", -1)).alias("line_no", "line"),
-        )
+        meta = batch.select("upload_id", "file_name", "uploaded_at")
+        lines = lines_for(meta.select("upload_id"))
         receipts = uploads.ingest_receipts(meta, lines)
         write_batch(receipts, f"{out_dir}/receipts", batch_id)
         accepted = meta.join(receipts.where(F.col("status") == "OK"), "upload_id", "left_semi")
@@ -63,6 +67,6 @@ def start_inbox_ingest(files: DataFrame, upload_meta: DataFrame, out_dir: str, c
             batch_id,
         )
 
-    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
+    writer = records.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
