@@ -184,10 +184,12 @@ class TransformJob:
         if prior_facts is not None:
             facts_out = prior_facts.join(touched, "flight_date", "left_anti").unionByName(folded.facts)
             hint += self.facts(current).count()
-        dates = touched.count() if prior_facts is None else max(touched.count(), 1) + self._date_count(current)
+        dates = touched.count() + (self._date_count(current) if current is not None else 0)
         write_by_date(facts_out, f"{base}/facts", LEG_KEY, rows_hint=hint, dates_hint=dates)
         self._step("refresh_fact")
-        facts = self.facts_at(base).join(touched, "flight_date", "left_semi")
+        facts = self.facts_at(base)
+        if current is not None:
+            facts = facts.join(touched, "flight_date", "left_semi")
         route = route_day_kpi(facts)
         airport = airport_day_kpi(facts)
         kept_route = kept_airport = None

@@ -1,8 +1,9 @@
 """Session helpers and the shared working folder.
 
 Jobs that write tables or cut lineage use the folder the cluster names in
-``spark.checkpoint.dir``; it must be visible to every executor. Nothing is
-written to a machine-local temporary folder.
+``spark.checkpoint.dir``; it must be visible to every executor. Only a
+single-machine ``local`` session without that setting gets a temporary
+folder of its own.
 """
 
 from __future__ import annotations
