@@ -71,6 +71,16 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 
+STEP_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.IntegerType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("duration_ms", T.LongType()),
+    ]
+)
+
+
 @dataclass
 class Folded:
     """Result of folding a set of loads onto a (possibly empty) fact table."""
@@ -113,7 +123,9 @@ def run_report(folded: Folded, run_offset: int = 0, duration_ms: int | None = No
 class TransformJob:
     """Applies pending staged loads to a :class:`VersionedStore` of tables.
 
-    ``steps`` collects (step, duration_ms) of the last run, the job's step log.
+    ``steps`` collects (step, rows, duration_ms) of the last run: the rows a
+    step wrote (-1 where a step writes no table) and how long it took. The
+    log is also published with the run's tables as ``steps``.
     """
 
     TABLES = ("facts", "kpi_route", "kpi_airport", "ledger", "runs", "changes")
@@ -121,14 +133,36 @@ class TransformJob:
     def __init__(self, spark: SparkSession, store: VersionedStore):
         self.spark = spark
         self.store = store
-        self.steps: list[tuple[str, int]] = []
+        self.steps: list[tuple[str, int, int]] = []
         self._mark = time.monotonic()
 
-    def _step(self, name: str) -> None:
+    def _step(self, name: str, rows: int = -1) -> None:
         now = time.monotonic()
-        self.steps.append((name, int((now - self._mark) * 1000)))
+        self.steps.append((name, rows, int((now - self._mark) * 1000)))
         self._mark = now
 
+    def bootstrap(self) -> int:
+        """Publish empty tables as version 0 if nothing is published yet.
+
+        Readers then get empty tables with the right schemas before the first
+        load. Returns the current version.
+        """
+        current = self.store.current()
+        if current is not None:
+            return current
+        base = self.store.version_path(0)
+        empty = {
+            "facts": FACT_SCHEMA, "kpi_route": ROUTE_KPI_SCHEMA, "kpi_airport": AIRPORT_KPI_SCHEMA,
+            "ledger": LEDGER_SCHEMA, "runs": RUN_REPORT_SCHEMA, "changes": CHANGE_SCHEMA, "steps": STEP_SCHEMA,
+        }
+        for name, schema in empty.items():
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{base}/{name}")
+        self.store.publish(0)
+        return 0
+
+    def step_log(self, version: int | None = None) -> DataFrame:
+        return self.spark.read.schema(STEP_SCHEMA).parquet(self.store.table_path("steps", version))
+
     def facts(self, version: int | None = None) -> DataFrame:
         return self.store.read("facts", FACT_SCHEMA, version)
 
@@ -186,7 +220,8 @@ class TransformJob:
             hint += self.facts(current).count()
         dates = touched.count() + (self._date_count(current) if current is not None else 0)
         write_by_date(facts_out, f"{base}/facts", LEG_KEY, rows_hint=hint, dates_hint=dates)
-        self._step("refresh_fact")
+        merged = folded.decisions.where("accepted").agg(F.sum("rows")).first()[0] or 0
+        self._step("refresh_fact", merged)
         facts = self.facts_at(base)
         if current is not None:
             facts = facts.join(touched, "flight_date", "left_semi")
@@ -199,9 +234,9 @@ class TransformJob:
             route = kept_route.unionByName(route)
             airport = kept_airport.unionByName(airport)
         write_by_date(route, f"{base}/kpi_route", ["route"])
-        self._step("kpi_delay_by_route_day")
+        self._step("kpi_delay_by_route_day", self.spark.read.parquet(f"{base}/kpi_route").count())
         write_by_date(airport, f"{base}/kpi_airport", ["airport"])
-        self._step("kpi_on_time_by_airport_day")
+        self._step("kpi_on_time_by_airport_day", self.spark.read.parquet(f"{base}/kpi_airport").count())
         changes = (
             fact_change_rows(folded.versions)
             .join(seq_to_load, "seq")
@@ -227,8 +262,11 @@ class TransformJob:
         if current is not None:
             report = self.runs(current).unionByName(report)
         report.coalesce(1).write.mode("overwrite").parquet(f"{base}/runs")
-        self.store.publish(target)
         self._step("publish")
+        self.spark.createDataFrame(
+            [(target, name, rows, ms) for name, rows, ms in self.steps], STEP_SCHEMA
+        ).coalesce(1).write.mode("overwrite").parquet(f"{base}/steps")
+        self.store.publish(target)
         return target
 
     def _date_count(self, version: int) -> int:
