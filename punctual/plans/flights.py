@@ -382,3 +382,8 @@ def route_day_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.route_delay_forecast(final_facts(spark, data_dir))
+
+
+def transform_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written and duration of each step of the transform run over the staged history."""
+    return published_build(spark, data_dir).step_log()
