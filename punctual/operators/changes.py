@@ -35,8 +35,10 @@ def fact_change_rows(versions: DataFrame) -> DataFrame:
     w = Window.partitionBy(*LEG_KEY).orderBy("seq")
     dep = dep_delay_minutes()
     arr = arr_delay_minutes()
+    # Delivered copies of a row are one version: one row per leg and load.
     return (
         versions.select(*LEG_KEY, "seq", dep.alias("dep"), arr.alias("arr"))
+        .dropDuplicates([*LEG_KEY, "seq"])
         .select(
             *LEG_KEY,
             "seq",

@@ -38,7 +38,11 @@ def latest_per_key(versions: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def accepted_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Staged rows of accepted loads, tagged with the load's apply order ``seq``."""
+    """Staged rows of accepted loads, tagged with the load's apply order ``seq``.
+
+    Copies of a row may remain: inside an accepted load a leg has one row, so
+    its copies carry the same values and the latest-version pick is unchanged.
+    """
     accepted = decisions.where("accepted").select("load_id", "seq")
     return join_small(rows, accepted, "load_id")
 

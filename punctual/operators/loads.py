@@ -30,11 +30,16 @@ from punctual.sources.staged import load_sequence
 
 
 def repeated_keys_per_load(rows: DataFrame) -> DataFrame:
-    """Leg keys held by two or more rows of one load, with ``copies``."""
+    """Leg keys held by two or more distinct rows of one load.
+
+    Copies of a row share its ``row_id``, so a key is repeated exactly when
+    its smallest and largest row ids differ; min and max keep this a plain
+    hash aggregate that tolerates delivered copies.
+    """
     return (
         rows.groupBy("load_id", *LEG_KEY)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
+        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+        .where(F.col("first_row") != F.col("last_row"))
     )
 
 
@@ -110,16 +115,19 @@ def _resolve_contested(cand: DataFrame, decided: DataFrame) -> DataFrame:
 def load_decisions(rows: DataFrame, prior_facts: DataFrame | None = None) -> DataFrame:
     """One row per load with its checks and verdict, in apply order.
 
-    ``rows`` are distinct staged rows. ``prior_facts``, when given, is a fact
+    ``rows`` are staged rows; copies of a row (same ``row_id``) may be present
+    and count once. ``prior_facts``, when given, is a fact
     table the loads are applied on top of; its route pairs hold their labels
     from the start (as a load with ``seq`` 0). Columns: load_id, seq,
     loaded_at, rows, repeated_keys, too_long, label_clash, accepted.
     """
     spark = rows.sparkSession
     seq = load_sequence(rows)
-    sizes = rows.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_over_limit()).cast("int").alias("too_long"),
+    sizes = rows.groupBy("load_id").agg(F.count_distinct("row_id").alias("rows"))
+    too_long = (
+        rows.where(any_over_limit())
+        .groupBy("load_id")
+        .agg(F.count_distinct("row_id").cast("int").alias("too_long"))
     )
     repeated = (
         repeated_keys_per_load(rows)
@@ -129,7 +137,8 @@ def load_decisions(rows: DataFrame, prior_facts: DataFrame | None = None) -> Dat
     base = (
         seq.join(sizes, "load_id")
         .join(repeated, "load_id", "left")
-        .fillna(0, ["repeated_keys"])
+        .join(too_long, "load_id", "left")
+        .fillna(0, ["repeated_keys", "too_long"])
         .withColumn("base_ok", (F.col("repeated_keys") == 0) & (F.col("too_long") == 0))
     )
     base = cut_lineage(base)

@@ -34,16 +34,21 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rows(read_staged(spark, staged_path(data_dir)))
 
 
+def staged_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows as delivered, copies included; the transform counts copies once itself."""
+    return read_staged(spark, staged_path(data_dir))
+
+
 def final_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every staged load, built in one plan."""
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     return build_facts(rows, cut_lineage(load_decisions(rows)))
 
 
 def published_build(spark: SparkSession, data_dir: str) -> TransformJob:
     """Run the transform over the whole staged history into a fresh table store."""
     job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "tables")))
-    job.run(staged_rows(spark, data_dir))
+    job.run(staged_raw(spark, data_dir))
     return job
 
 
@@ -173,7 +178,7 @@ def fact_as_of_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01
     shorter history.
     """
     moment = dt.datetime.fromisoformat(as_of)
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows)).where(F.col("loaded_at") < F.lit(moment))
     return build_facts(rows, decisions)
 
@@ -182,7 +187,7 @@ def fact_upsert_single_batch(spark: SparkSession, data_dir: str, cutoff: str = "
                              month: str = "2026-03") -> DataFrame:
     """Upsert one batch (later loads' legs of one month, latest version each) into the facts before ``cutoff``."""
     moment = dt.datetime.fromisoformat(cutoff)
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows))
     existing = build_facts(rows, decisions.where(F.col("loaded_at") < F.lit(moment)))
     later = decisions.where(F.col("loaded_at") >= F.lit(moment)).select("load_id")
@@ -204,7 +209,7 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     one, then applies that load and rewrites only the KPI partitions of the
     dates it touches (dynamic partition overwrite). Returns the refreshed rows.
     """
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows))
     last = decisions.where("accepted").agg(F.max("seq")).first()[0]
     job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "tables")))
@@ -263,7 +268,7 @@ def fact_change_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_change_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted load: route-day KPI rows created and rows whose figures changed."""
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     folded = fold_loads(rows)
     per_seq = changes.route_kpi_change_per_load(folded.versions)
     accepted = folded.decisions.where("accepted").select("seq", "load_id")
@@ -279,7 +284,7 @@ def kpi_change_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the transform would accept each staged load, and why not."""
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
     return load_decisions(rows).select(
         "load_id", "rows", "repeated_keys", "too_long", "label_clash", "accepted"
     )
