@@ -91,24 +91,37 @@ def on_time_classifier(facts: DataFrame) -> DataFrame:
     )
 
 
-def route_day_anomalies(route_kpi: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Route-days whose mean delay is far from the route's usual level.
-
-    Robust z-score against the route's median and median absolute deviation
-    of daily means (both exact percentiles per route). A route has one KPI
-    row per day, so the per-route figures are aggregations over its days.
+def route_day_anomalies(facts: DataFrame, threshold: float = 4.0, min_route_legs: int = 30) -> DataFrame:
+    """Route-days whose mean departure delay is far from the route's usual level.
+
+    A day's mean over n legs has standard error sd / sqrt(n), where sd is the
+    spread of the route's leg delays over all days; the day is flagged when
+    its mean lies more than ``threshold`` standard errors from the route's
+    mean. Routes with fewer than ``min_route_legs`` legs are not judged.
+    Everything is sums and counts per route and per route-day.
     """
-    daily = route_kpi.select("route", "flight_date", "flights", F.col("avg_dep_delay_min").cast("double").alias("avg"))
-    med = daily.groupBy("route").agg(F.percentile("avg", F.lit(0.5)).alias("median"), F.count(F.lit(1)).alias("days"))
-    with_med = daily.join(med, "route")
-    mad = with_med.groupBy("route").agg(F.percentile(F.abs(F.col("avg") - F.col("median")), F.lit(0.5)).alias("mad"))
-    scored = with_med.join(mad, "route").withColumn(
+    d = delay_or_zero().cast("double")
+    legs = facts.select(route_label().alias("route"), "flight_date", d.alias("d"))
+    daily = legs.groupBy("route", "flight_date").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("d").alias("day_mean")
+    )
+    usual = legs.groupBy("route").agg(
+        F.count(F.lit(1)).alias("route_legs"), F.avg("d").alias("route_mean"), F.stddev_pop("d").alias("route_sd")
+    )
+    scored = daily.join(usual, "route").withColumn(
         "score",
-        F.when(F.col("mad") > 0, F.lit(0.6745) * (F.col("avg") - F.col("median")) / F.col("mad")),
+        F.when(
+            F.col("route_sd") > 0,
+            (F.col("day_mean") - F.col("route_mean")) / (F.col("route_sd") / F.sqrt(F.col("flights"))),
+        ),
     )
-    return scored.where((F.col("days") >= 7) & (F.abs(F.col("score")) > threshold)).select(
-        "route", "flight_date", "flights", F.col("avg").alias("avg_dep_delay_min"),
-        F.col("median").alias("route_median"), "mad", "score",
+    return scored.where((F.col("route_legs") >= min_route_legs) & (F.abs(F.col("score")) > threshold)).select(
+        "route",
+        "flight_date",
+        F.col("flights").cast("int").alias("flights"),
+        F.round("day_mean", 2).alias("avg_dep_delay_min"),
+        F.round("route_mean", 2).alias("route_avg_dep_delay_min"),
+        F.round("score", 2).alias("score"),
         F.when(F.col("score") > 0, "worse").otherwise("better").alias("direction"),
     )
 

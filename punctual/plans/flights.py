@@ -382,7 +382,7 @@ def on_time_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_day_delay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.route_day_anomalies(kpis.route_day_kpi(final_facts(spark, data_dir)))
+    return models.route_day_anomalies(final_facts(spark, data_dir))
 
 
 def route_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
