@@ -146,3 +146,37 @@ def test_as_of_and_single_batch_upsert(spark, data_dir):
     for _, r in batch.iterrows():
         after[tuple(r[k] for k in KEY)] = {c: r[c] for c in TS[:4]}
     _same_facts(flights.fact_upsert_single_batch(spark, folder).toPandas(), facts_frame(after))
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    got = flights.incremental_kpi_refresh(spark, folder)
+    full = flights.published_build(spark, folder)
+    dates = got.select("flight_date").distinct()
+    route = full.route_kpi().join(dates, "flight_date", "left_semi").select(
+        F.lit("route").alias("kpi"), "flight_date", F.col("route").alias("item"), F.col("flights").alias("value_a"),
+        F.col("avg_dep_delay_min").alias("value_b"), F.col("p90_dep_delay_min").alias("value_c"),
+    )
+    airport = full.airport_kpi().join(dates, "flight_date", "left_semi").select(
+        F.lit("airport").alias("kpi"), "flight_date", F.col("airport").alias("item"), F.col("flights").alias("value_a"),
+        F.col("on_time_pct").cast("decimal(10,2)").alias("value_b"), F.lit(None).cast("decimal(10,2)").alias("value_c"),
+    )
+    expected = route.unionByName(airport)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_inbox_then_transform_matches_replay(spark, data_dir):
+    from punctual.plans import ingest
+
+    folder = f"{data_dir}/sf0.01"
+    staged = spark.read.parquet(f"{folder}/staged_legs.parquet").toPandas()
+    facts, _ = replay(staged)
+    files = ingest._files(spark, folder)
+    lines = ingest._lines(spark, folder)
+    loads = ingest.upload_loads(files, lines).toPandas()
+    for upload_id in loads.sort_values(["created_at", "load_id"])["load_id"].unique():
+        from replay import replay_from
+
+        facts, _ = replay_from(facts, loads[loads["load_id"] == upload_id])
+    _same_facts(ingest.inbox_then_transform(spark, folder).toPandas(), facts_frame(facts))
