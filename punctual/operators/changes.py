@@ -35,10 +35,10 @@ def fact_change_rows(versions: DataFrame) -> DataFrame:
     w = Window.partitionBy(*LEG_KEY).orderBy("seq")
     dep = dep_delay_minutes()
     arr = arr_delay_minutes()
-    # Delivered copies of a row are one version: one row per leg and load.
+    # Delivered copies of a row are one version: a copy follows its original
+    # in the window with the same seq and is skipped; copies carry equal values.
     return (
         versions.select(*LEG_KEY, "seq", dep.alias("dep"), arr.alias("arr"))
-        .dropDuplicates([*LEG_KEY, "seq"])
         .select(
             *LEG_KEY,
             "seq",
@@ -48,7 +48,7 @@ def fact_change_rows(versions: DataFrame) -> DataFrame:
             F.lag("dep").over(w).alias("prev_dep"),
             F.lag("arr").over(w).alias("prev_arr"),
         )
-        .where(F.col("seq") > 0)
+        .where((F.col("seq") > 0) & ~F.col("prev_seq").eqNullSafe(F.col("seq")))
         .select(
             *LEG_KEY,
             "seq",

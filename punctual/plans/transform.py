@@ -19,7 +19,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,10 +233,13 @@ class TransformJob:
             kept_airport = self.airport_kpi(current).join(touched, "flight_date", "left_anti")
             route = kept_route.unionByName(route)
             airport = kept_airport.unionByName(airport)
-        write_by_date(route, f"{base}/kpi_route", ["route"])
-        self._step("kpi_delay_by_route_day", self.spark.read.parquet(f"{base}/kpi_route").count())
-        write_by_date(airport, f"{base}/kpi_airport", ["airport"])
-        self._step("kpi_on_time_by_airport_day", self.spark.read.parquet(f"{base}/kpi_airport").count())
+        route_rows, airport_rows = Observation("kpi_route"), Observation("kpi_airport")
+        write_by_date(route.observe(route_rows, F.count(F.lit(1)).alias("rows")), f"{base}/kpi_route", ["route"])
+        self._step("kpi_delay_by_route_day", route_rows.get["rows"])
+        write_by_date(
+            airport.observe(airport_rows, F.count(F.lit(1)).alias("rows")), f"{base}/kpi_airport", ["airport"]
+        )
+        self._step("kpi_on_time_by_airport_day", airport_rows.get["rows"])
         changes = (
             fact_change_rows(folded.versions)
             .join(seq_to_load, "seq")
