@@ -10,16 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, on_time_flag, route_label
-from punctual.functions.text import over_limit
+from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, on_time_flag
 from punctual.operators import changes, kpis, models, network, quality, tails
 from punctual.operators.facts import build_facts, upsert
 from punctual.operators.loads import load_decisions
-from punctual.plans.transform import TransformJob, fold_loads, run_report
-from punctual.schemas import FACT_COLUMNS, LEG_KEY, LENGTH_LIMITS, TIMESTAMPS
+from punctual.plans.transform import TransformJob, fold_loads
+from punctual.schemas import LEG_KEY, TIMESTAMPS
 from punctual.session import cut_lineage, new_work_dir
 from punctual.sources.staged import distinct_rows, read_staged, rows_with_copies
 from punctual.sources.tables import VersionedStore
