@@ -20,7 +20,7 @@ def spark():
     from punctual.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="punctual-test-")
-    session = build_session("local[4]", shuffle_partitions=4, **{"spark.driver.memory": "4g"})
+    session = build_session("local[4]", shuffle_partitions=4, **{"spark.driver.memory": "8g"})
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
