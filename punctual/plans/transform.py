@@ -29,6 +29,7 @@ from punctual.operators.changes import (
     leg_versions,
 )
 from punctual.operators.facts import accepted_rows, latest_per_key, with_delays
+from punctual.operators.joins import join_small
 from punctual.operators.kpis import airport_day_kpi, route_day_kpi
 from punctual.operators.loads import load_decisions
 from punctual.schemas import (
@@ -196,9 +197,11 @@ class TransformJob:
         if current is not None:
             ledger = self.ledger(current)
             prior_facts = self.facts(current)
-            pending = rows.join(ledger.select("load_id"), "load_id", "left_anti")
+            pending = join_small(rows, ledger.select("load_id"), "load_id", "left_anti")
             offset = ledger.agg(F.max("run_order")).first()[0] or 0
-        pending = cut_lineage(pending)
+        # The pending rows are not materialised: every consumer reads only the
+        # columns it needs from the Parquet input, which costs less than
+        # writing and re-reading all columns of the input.
         if pending.isEmpty():
             return current
         self._step("pending_loads")
