@@ -180,3 +180,20 @@ def test_inbox_then_transform_matches_replay(spark, data_dir):
 
         facts, _ = replay_from(facts, loads[loads["load_id"] == upload_id])
     _same_facts(ingest.inbox_then_transform(spark, folder).toPandas(), facts_frame(facts))
+
+
+def test_bootstrap_then_run_and_step_log(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "bootstrap")))
+    assert job.bootstrap() == 0
+    assert job.facts().count() == 0 and job.route_kpi().count() == 0
+    assert job.route_kpi().columns == ["flight_date", "route", "flights", "avg_dep_delay_min", "p90_dep_delay_min"]
+    rows = flights.staged_raw(spark, folder)
+    assert job.run(rows) == 1
+    steps = {r["step"]: r for r in job.step_log().collect()}
+    accepted = job.runs().where("status = 'success'").agg(F.sum("fact_rows")).first()[0]
+    assert steps["refresh_fact"]["rows"] == accepted
+    assert steps["kpi_delay_by_route_day"]["rows"] == job.route_kpi().count()
+    assert steps["kpi_on_time_by_airport_day"]["rows"] == job.airport_kpi().count()
+    full = flights.published_build(spark, folder)
+    assert job.facts().exceptAll(full.facts()).count() == 0 and full.facts().exceptAll(job.facts()).count() == 0
