@@ -169,6 +169,12 @@ def approx_route_day_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- load history: as of a time, one batch, incremental refresh, change capture --------------
 
 
+def _wall_clock(moment: str):
+    """A zone-less timestamp literal; a malformed moment is an error."""
+    dt.datetime.fromisoformat(moment)
+    return F.lit(moment).cast("timestamp_ntz")
+
+
 def fact_as_of_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01 00:00:00") -> DataFrame:
     """The fact table as it stood after the loads staged before ``as_of``.
 
@@ -176,20 +182,20 @@ def fact_as_of_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01
     whole history restricted to the earlier loads are the verdicts of the
     shorter history.
     """
-    moment = dt.datetime.fromisoformat(as_of)
+    moment = _wall_clock(as_of)
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows)).where(F.col("loaded_at") < F.lit(moment))
+    decisions = cut_lineage(load_decisions(rows)).where(F.col("loaded_at") < moment)
     return build_facts(rows, decisions)
 
 
 def fact_upsert_single_batch(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-01 00:00:00",
                              month: str = "2026-03") -> DataFrame:
     """Upsert one batch (later loads' legs of one month, latest version each) into the facts before ``cutoff``."""
-    moment = dt.datetime.fromisoformat(cutoff)
+    moment = _wall_clock(cutoff)
     rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows))
-    existing = build_facts(rows, decisions.where(F.col("loaded_at") < F.lit(moment)))
-    later = decisions.where(F.col("loaded_at") >= F.lit(moment)).select("load_id")
+    existing = build_facts(rows, decisions.where(F.col("loaded_at") < moment))
+    later = decisions.where(F.col("loaded_at") >= moment).select("load_id")
     start = dt.date.fromisoformat(f"{month}-01")
     end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     candidates = rows.where((F.col("flight_date") >= F.lit(start)) & (F.col("flight_date") < F.lit(end))).join(
