@@ -85,7 +85,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000,
-             check_every: int = 10) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly; scores sum to 1.
 
     r(b) = (1 - d)/N + d * (sum_a r(a) w(a,b)/out(a) + sum_{a dangling} r(a)/N).
