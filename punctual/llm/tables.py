@@ -14,7 +14,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The written table survives lost executors and keeps generated columns fixed.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
