@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes
-from punctual.operators.joins import join_small
 from punctual.schemas import FACT_COLUMNS, LEG_KEY, TIMESTAMPS
 
 
@@ -44,7 +43,7 @@ def accepted_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     its copies carry the same values and the latest-version pick is unchanged.
     """
     accepted = decisions.where("accepted").select("load_id", "seq")
-    return join_small(rows, accepted, "load_id")
+    return rows.join(accepted, "load_id")
 
 
 def build_facts(rows: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -91,13 +91,13 @@ def on_time_classifier(facts: DataFrame) -> DataFrame:
     )
 
 
-def route_day_anomalies(facts: DataFrame, threshold: float = 4.0, min_route_legs: int = 30) -> DataFrame:
+def route_day_anomalies(facts: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Route-days whose mean departure delay is far from the route's usual level.
 
     A day's mean over n legs has standard error sd / sqrt(n), where sd is the
     spread of the route's leg delays over all days; the day is flagged when
     its mean lies more than ``threshold`` standard errors from the route's
-    mean. Routes with fewer than ``min_route_legs`` legs are not judged.
+    mean. ``route_legs`` tells how many legs the route's level rests on.
     Everything is sums and counts per route and per route-day.
     """
     d = delay_or_zero().cast("double")
@@ -115,7 +115,7 @@ def route_day_anomalies(facts: DataFrame, threshold: float = 4.0, min_route_legs
             (F.col("day_mean") - F.col("route_mean")) / (F.col("route_sd") / F.sqrt(F.col("flights"))),
         ),
     )
-    return scored.where((F.col("route_legs") >= min_route_legs) & (F.abs(F.col("score")) > threshold)).select(
+    return scored.where(F.abs(F.col("score")) > threshold).select(
         "route",
         "flight_date",
         F.col("flights").cast("int").alias("flights"),
@@ -123,38 +123,39 @@ def route_day_anomalies(facts: DataFrame, threshold: float = 4.0, min_route_legs
         F.round("route_mean", 2).alias("route_avg_dep_delay_min"),
         F.round("score", 2).alias("score"),
         F.when(F.col("score") > 0, "worse").otherwise("better").alias("direction"),
+        "route_legs",
     )
 
 
-def route_delay_forecast(facts: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
-    """Forecast each route's daily mean departure delay for the ``horizon`` days after its last day.
+def route_delay_forecast(facts: DataFrame, horizon: int = 7, half_life_days: int = 28) -> DataFrame:
+    """Forecast each route's daily mean departure delay for the ``horizon`` days after the last date of all facts.
 
-    Seasonal-naive with smoothing: for each future day, the mean of the
-    route's legs on the same weekday within the last ``history_days`` days;
-    if there are none, the mean over all of those days. Uses exact sums and
-    counts, so the forecast is a plain rounded ratio.
+    For each future day, the mean delay of the route's legs on the same weekday,
+    over its whole history; a leg's weight halves every ``half_life_days`` days.
+    Without such legs, the mean over all of the route's legs.
     """
-    daily = facts.groupBy(route_label().alias("route"), "flight_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(delay_or_zero()).alias("s")
+    last = facts.agg(F.max("flight_date").alias("last_date"))
+    weight = F.pow(F.lit(0.5), F.datediff("last_date", "flight_date") / half_life_days)
+    daily = (
+        facts.groupBy(route_label().alias("route"), "flight_date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(delay_or_zero()).alias("s"))
+        .join(F.broadcast(last))
+        .withColumn("w", weight)
     )
-    last = daily.groupBy("route").agg(F.max("flight_date").alias("last_date"))
-    recent = daily.join(last, "route").where(F.datediff("last_date", "flight_date") < history_days)
-    by_weekday = recent.groupBy("route", F.dayofweek("flight_date").alias("weekday")).agg(
-        F.sum("n").alias("wn"), F.sum("s").alias("ws")
+    sums = [F.sum(F.col("n") * F.col("w")), F.sum(F.col("s") * F.col("w")), F.sum("n")]
+    by_weekday = daily.groupBy("route", F.dayofweek("flight_date").alias("weekday")).agg(
+        *[c.alias(name) for c, name in zip(sums, ("wn", "ws", "wlegs"))]
     )
-    overall = recent.groupBy("route", "last_date").agg(F.sum("n").alias("an"), F.sum("s").alias("as_"))
+    overall = daily.groupBy("route", "last_date").agg(*[c.alias(name) for c, name in zip(sums, ("an", "as_", "alegs"))])
     future = overall.select(
-        "route", "an", "as_",
+        "route", "an", "as_", "alegs",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date"),
     ).withColumn("weekday", F.dayofweek("forecast_date"))
     joined = future.join(by_weekday, ["route", "weekday"], "left")
     return joined.select(
         "route",
         "forecast_date",
-        F.coalesce(rounded_ratio(F.col("ws"), F.col("wn")), rounded_ratio(F.col("as_"), F.col("an"))).alias(
-            "forecast_avg_dep_delay_min"
-        ),
-        F.when(F.col("wn").isNotNull(), "same_weekday").otherwise("recent_mean").alias("method"),
-        F.coalesce("wn", "an").alias("basis_legs"),
+        F.round(F.coalesce(F.col("ws") / F.col("wn"), F.col("as_") / F.col("an")), 2).alias("forecast_avg_dep_delay_min"),
+        F.when(F.col("wn").isNotNull(), "same_weekday").otherwise("all_days").alias("method"),
+        F.coalesce("wlegs", "alegs").alias("basis_legs"),
     )
-

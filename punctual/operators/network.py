@@ -141,6 +141,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         )
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} rounds")
     w = Window.orderBy(F.col("score").desc(), F.col("airport"))
     scored = ranks.select("airport", (F.col("score") / F.sum("score").over(everyone)).alias("score"))
     return scored.withColumn("rank_pos", F.row_number().over(w).cast("int"))

@@ -60,13 +60,13 @@ def fact_leg_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_day_delay_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published route-day delay KPI table after the whole history."""
-    return published_build(spark, data_dir).route_kpi()
+    """Route-day delay KPI table after the whole history."""
+    return kpis.route_day_kpi(final_facts(spark, data_dir))
 
 
 def airport_day_on_time_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published airport-day on-time KPI table after the whole history."""
-    return published_build(spark, data_dir).airport_kpi()
+    """Airport-day on-time KPI table after the whole history."""
+    return kpis.airport_day_kpi(final_facts(spark, data_dir))
 
 
 def transform_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,14 +77,21 @@ def transform_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_DAY = "2026-03-15"
 
 
+def facts_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """One day's facts. Loads are judged whole, but only that day's rows are folded."""
+    rows = staged_raw(spark, data_dir)
+    decisions = cut_lineage(load_decisions(rows))
+    return build_facts(rows.where(F.col("flight_date") == F.lit(dt.date.fromisoformat(day))), decisions)
+
+
 def delay_by_route_for_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Serve one day's route KPI rows, worst mean delay first."""
-    return kpis.delay_by_route_for_date(published_build(spark, data_dir).route_kpi(), day)
+    return kpis.delay_by_route_for_date(kpis.route_day_kpi(facts_of_day(spark, data_dir, day)), day)
 
 
 def on_time_by_airport_for_date(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Serve one day's airport KPI rows, best on-time share first."""
-    return kpis.on_time_by_airport_for_date(published_build(spark, data_dir).airport_kpi(), day)
+    return kpis.on_time_by_airport_for_date(kpis.airport_day_kpi(facts_of_day(spark, data_dir, day)), day)
 
 
 def kpi_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,8 +218,8 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the KPI tables for the dates of the last accepted load only.
 
     Builds and publishes the tables from every load before the last accepted
-    one, then applies that load and rewrites only the KPI partitions of the
-    dates it touches (dynamic partition overwrite). Returns the refreshed rows.
+    one, then publishes a version with that load, which computes KPIs for the
+    dates it touches only. Returns the refreshed rows.
     """
     rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows))
@@ -225,22 +232,11 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_kpis_for_load(job: TransformJob, load_rows: DataFrame) -> DataFrame:
-    """Apply one load and rewrite only the KPI partitions of the dates it touches."""
-    spark = job.spark
-    before = job.facts()
+    """Apply one load as a new published version and return the KPI rows of the dates it touches."""
     dates = cut_lineage(load_rows.select("flight_date").distinct())
-    folded = fold_loads(load_rows, before.join(dates, "flight_date", "left_semi"))
-    touched = cut_lineage(folded.facts)
-    version = job.store.current()
-    route = kpis.route_day_kpi(touched)
-    airport = kpis.airport_day_kpi(touched)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for name, df in (("facts", touched), ("kpi_route", route), ("kpi_airport", airport)):
-        df.repartition("flight_date").write.mode("overwrite").partitionBy("flight_date").parquet(
-            job.store.table_path(name, version)
-        )
-    r = job.route_kpi(version).join(dates, "flight_date", "left_semi")
-    a = job.airport_kpi(version).join(dates, "flight_date", "left_semi")
+    job.run(load_rows)
+    r = job.route_kpi().join(dates, "flight_date", "left_semi")
+    a = job.airport_kpi().join(dates, "flight_date", "left_semi")
     return r.select(
         F.lit("route").alias("kpi"), "flight_date", F.col("route").alias("item"),
         F.col("flights").alias("value_a"),

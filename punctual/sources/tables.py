@@ -56,7 +56,8 @@ def write_by_date(df: DataFrame, path: str, key: list[str], rows_hint: int | Non
 
     Rows are spread over ``files_per_date`` buckets of each date by a hash of
     ``key``, sized from the row estimate so a large date is written by many
-    tasks and a small one by one.
+    tasks and a small one by one. Whatever an earlier, stopped write left in
+    ``path`` is replaced, also on dates that ``df`` doesn't have.
     """
     files_per_date = 1
     if rows_hint and dates_hint:
@@ -65,6 +66,7 @@ def write_by_date(df: DataFrame, path: str, key: list[str], rows_hint: int | Non
     (
         df.repartition(F.col(by), bucket)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(by)
         .parquet(path)
     )

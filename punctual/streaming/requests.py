@@ -1,10 +1,10 @@
 """Streaming request-latency windows from service log lines.
 
-Log lines are parsed as they arrive; a line collected twice (same service
-and text) is dropped within the lateness allowance. Each micro-batch adds
-its per-window partial counts to the sink; a window's figures are the sum
-(and maximum) of its partials, so a line that arrives hours late still
-counts in its window.
+Each micro-batch adds its request lines to the sink. A window is emitted once the
+stream has passed its end by an allowance; when later lines fall into it, it is
+emitted again with values over all its lines. A line collected twice (same service
+and text) counts once, however far apart the copies arrive. The newest row of a
+window holds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctual.operators.requests import request_windows
 from punctual.sources.logs import SERVICE_LOGS_SCHEMA, parse_log_lines
-from punctual.streaming.sink import all_rows, write_batch
+from punctual.streaming.sink import all_rows, latest_rows, write_batch
 
 
 def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -24,26 +24,41 @@ def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
-def start_request_windows(logs: DataFrame, sink_dir: str, checkpoint_dir: str, lateness: str = "2 days",
+def _emit(spark: SparkSession, sink_dir: str, batch_id: int, allowance: str, minutes: int, closing: bool = False) -> None:
+    """Write the windows that became due with this batch, or were due and got lines from it; all open ones when closing."""
+    lines = all_rows(spark, f"{sink_dir}/lines").where(F.col("batch_id") <= batch_id)
+    clock, before = lines.agg(F.max("event_ts"), F.max(F.when(F.col("batch_id") < batch_id, F.col("event_ts")))).first()
+    start = F.window("event_ts", f"{minutes} minutes")["start"]
+    due = F.col("start") + F.expr(f"interval {minutes} minutes") + F.expr(f"interval {allowance}")
+    passed = lambda moment: F.coalesce(due <= F.lit(moment).cast("timestamp_ntz"), F.lit(False))
+    windows = lines.groupBy(start.alias("start")).agg(F.max("batch_id").alias("last"))
+    news = ~passed(clock) if closing else passed(clock) & ((F.col("last") == batch_id) | ~passed(before))
+    chosen = lines.withColumn("start", start).join(windows.where(news).select("start"), "start", "left_semi")
+    counted = request_windows(chosen.dropDuplicates(["service", "digest"]), minutes)
+    write_batch(counted, f"{sink_dir}/windows", batch_id + closing)
+
+
+def start_request_windows(logs: DataFrame, sink_dir: str, checkpoint_dir: str, allowance: str = "10 minutes",
                           minutes: int = 5, available_now: bool = True) -> StreamingQuery:
-    ends = (
-        parse_log_lines(logs)
-        .where(F.col("kind") == "request_end")
-        .withColumn("event_time", F.col("event_ts").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["service", "line"])
-    )
+    ends = parse_log_lines(logs).where(F.col("kind") == "request_end")
+    kept = ends.select("kind", "service", "path", "event_ts", "status", "duration_ms", F.md5("line").alias("digest"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(request_windows(batch.drop("event_time"), minutes), sink_dir, batch_id)
+        write_batch(batch, f"{sink_dir}/lines", batch_id)
+        _emit(batch.sparkSession, sink_dir, batch_id, allowance, minutes)
 
-    writer = ends.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    writer = kept.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def window_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Per window, service and path: the partial counts of all batches combined."""
-    return all_rows(spark, sink_dir).groupBy("window_start", "service", "path").agg(
-        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"), F.max("max_ms").alias("max_ms")
-    )
+def close_windows(spark: SparkSession, sink_dir: str, allowance: str = "10 minutes", minutes: int = 5) -> None:
+    """Emit the windows still open when a stream has ended for good."""
+    last = all_rows(spark, f"{sink_dir}/lines").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        _emit(spark, sink_dir, last, allowance, minutes, closing=True)
+
+
+def latest_windows(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every window as it was last emitted."""
+    return latest_rows(spark, f"{sink_dir}/windows", ["window_start", "service", "path"])
