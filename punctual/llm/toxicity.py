@@ -143,23 +143,34 @@ class SubwordSoftmax:
         return self
 
 
-def sample(docs: DataFrame, labels: DataFrame) -> pa.Table:
+def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and labels to train on: of each label, at most ``SAMPLE_DOCS`` documents of at most ``SAMPLE_CHARS`` characters."""
     marked = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(marked, "doc_id")
     order = [F.xxhash64("doc_id"), F.col("text")]
     picked = [short.where(F.col("toxic") == kind).orderBy(*order).limit(SAMPLE_DOCS) for kind in (0, 1)]
-    return picked[0].unionAll(picked[1]).select("text", "toxic").toArrow()
+    return picked[0].unionAll(picked[1]).select("text", F.col("toxic").cast("long").alias("toxic"))
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Log-odds of each bucket and their constant part. The sample is trained on in one task; only these come back."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        toxic = np.concatenate([np.zeros(0, dtype=np.int64), *[b.column("toxic").to_numpy() for b in rows]])
+        if 0 < toxic.sum() < len(toxic):
+            words = split_words(pa.concat_arrays([b.column("text") for b in rows]))
+            odds, constant = SubwordSoftmax().fit(words, toxic).odds()
+            yield pa.RecordBatch.from_arrays([pa.array([odds.astype(np.float32).tobytes()], pa.binary()), pa.array([constant])], ["odds", "constant"])
+
+    found = sample(docs, labels).coalesce(1).mapInArrow(fit, "odds binary, constant double").collect()
+    return (np.frombuffer(found[0]["odds"], dtype=np.float32), found[0]["constant"]) if found else (np.zeros(BUCKETS, dtype=np.float32), -np.inf)
 
 
 def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, score: str = "score") -> DataFrame:
     """``docs`` with the probability that each text is toxic, learned from the rows of ``training`` that ``labels`` marks."""
-    table = sample(training, labels)
-    toxic = table.column("toxic").to_numpy().astype(np.int64)
-    odds, constant = np.zeros(BUCKETS), -np.inf
-    if 0 < toxic.sum() < len(toxic):
-        odds, constant = SubwordSoftmax().fit(split_words(table.column("text").combine_chunks()), toxic).odds()
-    shared = docs.sparkSession.sparkContext.broadcast(odds.astype(np.float32))
+    odds, constant = learn(training, labels)
+    shared = docs.sparkSession.sparkContext.broadcast(odds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
