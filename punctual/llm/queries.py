@@ -98,8 +98,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = F.array(*[F.lit(k) for k in pii.KINDS])
     order = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]), s["first"], s["end"], s["kind"].alias("kind"))))
     listed = lambda spans: F.array_join(F.transform(order(spans), lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans"))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
