@@ -146,9 +146,12 @@ class SubwordSoftmax:
 def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and labels to train on: of each label, at most ``SAMPLE_DOCS`` documents of at most ``SAMPLE_CHARS`` characters."""
     marked = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(marked, "doc_id")
+    short = docs.where(F.length("text") <= SAMPLE_CHARS)
     order = [F.xxhash64("doc_id"), F.col("text")]
-    picked = [short.where(F.col("toxic") == kind).orderBy(*order).limit(SAMPLE_DOCS) for kind in (0, 1)]
+    # Ids are chosen first, so that texts needn't be shuffled to meet their labels.
+    usable = short.select("doc_id").distinct().join(marked, "doc_id")
+    chosen = [usable.where(F.col("toxic") == kind).orderBy(order[0]).limit(SAMPLE_DOCS) for kind in (0, 1)]
+    picked = [short.select("doc_id", "text").join(F.broadcast(c), "doc_id").orderBy(*order).limit(SAMPLE_DOCS) for c in chosen]
     return picked[0].unionAll(picked[1]).select("text", F.col("toxic").cast("long").alias("toxic"))
 
 
