@@ -117,7 +117,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         F.split("text", "\n"),
         lambda _, i: ~F.exists(gone, lambda span: (span["at"] <= i) & (i <= span["last"])),
     )
-    cleaned = rows.join(copies, key, "left").withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    # Hashing the small side saves sorting, and spilling, the texts.
+    cleaned = rows.join(copies.hint("shuffle_hash"), key, "left").withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return cleaned.select(*docs.columns)

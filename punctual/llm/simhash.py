@@ -168,4 +168,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     prints = rows.select("doc_id", F.col(mark).alias("fingerprint"), F.col(key).alias("row"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row"))
     kept = prints.join(fingerprint_groups(prints), "fingerprint").groupBy("component").agg(first.alias("first"))
-    return rows.join(kept.select(F.col("first.row").alias(key)), key, "left_semi").select(*docs.columns)
+    # Hashing the small side saves sorting, and spilling, the texts.
+    return rows.join(kept.select(F.col("first.row").alias(key)).hint("shuffle_hash"), key, "left_semi").select(*docs.columns)
