@@ -6,14 +6,10 @@ holding the leg), so the history of many runs is reported in one pass.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, route_label
+from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, mean_2dp, p90_2dp, route_label
 from punctual.schemas import LEG_KEY, TIMESTAMPS
 
 
@@ -104,73 +100,33 @@ def cumulative_key_counts(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _route_day_kpi(values: np.ndarray) -> tuple:
-    """(flights, mean, p90) of one route-day's delays, exactly as the KPI rounds them."""
-    values = np.sort(values)
-    n = len(values)
-    mean = (Decimal(int(values.sum())) / Decimal(n)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-    pos_tenths = 9 * (n - 1)
-    lo = pos_tenths // 10
-    hi = min(lo + 1, n - 1)
-    frac = Decimal(pos_tenths % 10) / Decimal(10)
-    p90 = (Decimal(int(values[lo])) + frac * Decimal(int(values[hi] - values[lo]))).quantize(
-        Decimal("0.01"), ROUND_HALF_UP
-    )
-    return n, mean, p90
-
-
-def _kpi_changes_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the leg versions of every route-day in one bucket, in load order.
-
-    For each load that touches a route-day, report whether it created the
-    KPI row or changed its flights, mean or p90.
-    """
-    pdf = pdf.sort_values(["flight_date", "route", "seq"], kind="stable").reset_index(drop=True)
-    group = (pdf["flight_date"] != pdf["flight_date"].shift()) | (pdf["route"] != pdf["route"].shift())
-    starts = np.flatnonzero(group.to_numpy())
-    ends = np.append(starts[1:], len(pdf))
-    seqs = pdf["seq"].to_numpy()
-    legs = list(zip(pdf["airline"], pdf["flight_num"]))
-    delays = pdf["d"].to_numpy()
-    out_seq, out_created, out_changed = [], [], []
-    for a, b in zip(starts, ends):
-        state: dict = {}
-        prev = None
-        i = a
-        while i < b:
-            j = i
-            while j < b and seqs[j] == seqs[i]:
-                state[legs[j]] = int(delays[j])
-                j += 1
-            now = _route_day_kpi(np.fromiter(state.values(), dtype=np.int64))
-            if seqs[i] > 0:
-                out_seq.append(int(seqs[i]))
-                out_created.append(prev is None)
-                out_changed.append(prev is not None and now != prev)
-            prev = now
-            i = j
-    return pd.DataFrame({"seq": out_seq, "created": out_created, "changed": out_changed})
-
-
-def route_kpi_change_per_load(versions: DataFrame, buckets: int | None = None) -> DataFrame:
+def route_kpi_change_per_load(versions: DataFrame) -> DataFrame:
     """Per load ``seq``: route-day KPI rows it created and rows whose figures changed.
 
-    Route-days are hashed into ``buckets`` groups (by default as many as
-    shuffle partitions, so a group is the size of one shuffle partition) and
-    each group is replayed by one vectorised pandas call. A route-day's
-    versions always land in one group.
+    A leg version holds from its load until the leg's next one. Each load that
+    touches a route-day meets the versions that hold at that time, which gives
+    the route-day's figures after the load, to be compared with those before.
     """
-    spark = versions.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    d = F.coalesce(dep_delay_minutes(), F.lit(0))
-    route = route_label()
-    per_group = versions.select(
-        F.pmod(F.xxhash64("flight_date", route), F.lit(n)).alias("bucket"),
-        "flight_date", route.alias("route"), "seq", "airline", "flight_num", d.alias("d"),
+    later = F.lead("seq").over(Window.partitionBy(*LEG_KEY).orderBy("seq"))
+    held = versions.select(
+        "flight_date", route_label().alias("route"), F.col("seq").alias("since"), later.alias("until"),
+        F.coalesce(dep_delay_minutes(), F.lit(0)).alias("delay"),
     )
-    changed = per_group.groupBy("bucket").applyInPandas(
-        _kpi_changes_in_bucket, "seq int, created boolean, changed boolean"
+    loads = versions.select("flight_date", route_label().alias("route"), "seq").distinct()
+    holds = (F.col("since") <= F.col("seq")) & (F.col("until").isNull() | (F.col("seq") < F.col("until")))
+    figures = (
+        loads.join(held, ["flight_date", "route"])
+        .where(holds)
+        .groupBy("flight_date", "route", "seq")
+        .agg(F.struct(F.count(F.lit(1)), mean_2dp("delay"), p90_2dp("delay")).alias("now"))
     )
-    return changed.groupBy("seq").agg(
-        F.count_if("created").alias("new_rows"), F.count_if("changed").alias("changed_rows")
+    before = F.lag("now").over(Window.partitionBy("flight_date", "route").orderBy("seq"))
+    return (
+        figures.withColumn("before", before)
+        .where("seq > 0")
+        .groupBy("seq")
+        .agg(
+            F.count_if(F.col("before").isNull()).alias("new_rows"),
+            F.count_if(F.col("before").isNotNull() & (F.col("before") != F.col("now"))).alias("changed_rows"),
+        )
     )

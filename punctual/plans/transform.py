@@ -39,7 +39,7 @@ from punctual.schemas import (
     ROUTE_KPI_SCHEMA,
 )
 from punctual.session import cut_lineage
-from punctual.sources.tables import VersionedStore, write_by_date
+from punctual.sources.tables import VersionedStore, date_folders, write_by_date
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -128,8 +128,6 @@ class TransformJob:
     log is also published with the run's tables as ``steps``.
     """
 
-    TABLES = ("facts", "kpi_route", "kpi_airport", "ledger", "runs", "changes")
-
     def __init__(self, spark: SparkSession, store: VersionedStore):
         self.spark = spark
         self.store = store
@@ -151,12 +149,10 @@ class TransformJob:
         if current is not None:
             return current
         base = self.store.version_path(0)
-        empty = {
-            "facts": FACT_SCHEMA, "kpi_route": ROUTE_KPI_SCHEMA, "kpi_airport": AIRPORT_KPI_SCHEMA,
-            "ledger": LEDGER_SCHEMA, "runs": RUN_REPORT_SCHEMA, "changes": CHANGE_SCHEMA, "steps": STEP_SCHEMA,
-        }
-        for name, schema in empty.items():
+        for name, schema in {"ledger": LEDGER_SCHEMA, "runs": RUN_REPORT_SCHEMA, "steps": STEP_SCHEMA}.items():
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{base}/{name}")
+        self.spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(self.store.part_path("changes", 0))
+        self.store.save_parts(0, [])
         self.store.publish(0)
         return 0
 
@@ -164,13 +160,13 @@ class TransformJob:
         return self.spark.read.schema(STEP_SCHEMA).parquet(self.store.table_path("steps", version))
 
     def facts(self, version: int | None = None) -> DataFrame:
-        return self.store.read("facts", FACT_SCHEMA, version)
+        return self.store.read_parts("facts", FACT_SCHEMA, self.store.parts(version))
 
     def route_kpi(self, version: int | None = None) -> DataFrame:
-        return self.store.read("kpi_route", ROUTE_KPI_SCHEMA, version)
+        return self.store.read_parts("kpi_route", ROUTE_KPI_SCHEMA, self.store.parts(version))
 
     def airport_kpi(self, version: int | None = None) -> DataFrame:
-        return self.store.read("kpi_airport", AIRPORT_KPI_SCHEMA, version)
+        return self.store.read_parts("kpi_airport", AIRPORT_KPI_SCHEMA, self.store.parts(version))
 
     def ledger(self, version: int | None = None) -> DataFrame:
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.store.table_path("ledger", version))
@@ -179,7 +175,9 @@ class TransformJob:
         return self.spark.read.schema(RUN_REPORT_SCHEMA).parquet(self.store.table_path("runs", version))
 
     def changes(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.store.table_path("changes", version))
+        """Change rows of every run up to ``version``; each run writes its own."""
+        published = [v for v in self.store.published_versions() if version is None or v <= version]
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*[self.store.part_path("changes", v) for v in published])
 
     def run(self, rows: DataFrame) -> int | None:
         """Apply every load of ``rows`` missing from the ledger; publish one version.
@@ -189,13 +187,13 @@ class TransformJob:
         started = self._mark = time.monotonic()
         self.steps = []
         current = self.store.current()
-        prior_facts = None
+        parts: list[tuple[int, str]] = []
         offset = 0
         ledger = None
         pending = rows
         if current is not None:
             ledger = self.ledger(current)
-            prior_facts = self.facts(current)
+            parts = self.store.parts(current)
             pending = rows.join(ledger.select("load_id"), "load_id", "left_anti")
             offset = ledger.agg(F.max("run_order")).first()[0] or 0
         # The pending rows are not materialised: every consumer reads only the
@@ -206,47 +204,37 @@ class TransformJob:
         self._step("pending_loads")
         # Only the flight dates the pending loads touch can change: the leg key
         # and both KPI keys contain the date, and label clashes are per date.
-        touched = cut_lineage(pending.select("flight_date").distinct())
-        prior_touched = None
-        if prior_facts is not None:
-            prior_touched = prior_facts.join(touched, "flight_date", "left_semi")
-        folded = fold_loads(pending, prior_touched)
+        touched = date_folders(pending)
+        kept = [part for part in parts if part[1] not in touched]
+        prior = None
+        if current is not None:
+            prior = self.store.read_parts("facts", FACT_SCHEMA, [part for part in parts if part[1] in touched])
+        folded = fold_loads(pending, prior)
         self._step("validate_loads")
         target = 1 if current is None else current + 1
         base = self.store.version_path(target)
         seq_to_load = folded.decisions.select("seq", "load_id")
         hint = folded.decisions.agg(F.sum("rows")).first()[0] or 0
-        facts_out = folded.facts
-        if prior_facts is not None:
-            facts_out = prior_facts.join(touched, "flight_date", "left_anti").unionByName(folded.facts)
-            hint += self.facts(current).count()
-        dates = touched.count() + (self._date_count(current) if current is not None else 0)
-        write_by_date(facts_out, f"{base}/facts", LEG_KEY, rows_hint=hint, dates_hint=dates)
+        if prior is not None:
+            hint += prior.count()
+        write_by_date(folded.facts, self.store.part_path("facts", target), LEG_KEY, rows_hint=hint, dates_hint=len(touched))
         merged = folded.decisions.where("accepted").agg(F.sum("rows")).first()[0] or 0
         self._step("refresh_fact", merged)
-        facts = self.facts_at(base)
-        if current is not None:
-            facts = facts.join(touched, "flight_date", "left_semi")
-        route = route_day_kpi(facts)
-        airport = airport_day_kpi(facts)
-        kept_route = kept_airport = None
-        if current is not None:
-            kept_route = self.route_kpi(current).join(touched, "flight_date", "left_anti")
-            kept_airport = self.airport_kpi(current).join(touched, "flight_date", "left_anti")
-            route = kept_route.unionByName(route)
-            airport = kept_airport.unionByName(airport)
-        write_by_date(route, f"{base}/kpi_route", ["route"])
-        self._step("kpi_delay_by_route_day", self.spark.read.parquet(f"{base}/kpi_route").count())
-        write_by_date(airport, f"{base}/kpi_airport", ["airport"])
-        self._step("kpi_on_time_by_airport_day", self.spark.read.parquet(f"{base}/kpi_airport").count())
+        written = self.store.written_parts("facts", target)
+        facts = self.store.read_parts("facts", FACT_SCHEMA, written)
+        for name, kpi, key, schema, step in (
+            ("kpi_route", route_day_kpi, "route", ROUTE_KPI_SCHEMA, "kpi_delay_by_route_day"),
+            ("kpi_airport", airport_day_kpi, "airport", AIRPORT_KPI_SCHEMA, "kpi_on_time_by_airport_day"),
+        ):
+            write_by_date(kpi(facts), self.store.part_path(name, target), [key])
+            self._step(step, self.store.read_parts(name, schema, written).count())
+        self.store.save_parts(target, kept + written)
         changes = (
             fact_change_rows(folded.versions)
             .join(seq_to_load, "seq")
             .select(*LEG_KEY, "load_id", "change", "delay_changed")
         )
-        if current is not None:
-            changes = self.changes(current).unionByName(changes)
-        changes.write.mode("overwrite").parquet(f"{base}/changes")
+        changes.write.mode("overwrite").parquet(self.store.part_path("changes", target))
         self._step("change_rows")
         new_ledger = folded.decisions.select(
             "load_id",
@@ -257,9 +245,10 @@ class TransformJob:
             new_ledger = ledger.unionByName(new_ledger)
         new_ledger.coalesce(1).write.mode("overwrite").parquet(f"{base}/ledger")
         elapsed = int((time.monotonic() - started) * 1000)
-        base_counts = (0, 0)
-        if current is not None:
-            base_counts = (kept_route.count(), kept_airport.count())
+        base_counts = tuple(
+            self.store.read_parts(name, schema, kept).count()
+            for name, schema in (("kpi_route", ROUTE_KPI_SCHEMA), ("kpi_airport", AIRPORT_KPI_SCHEMA))
+        )
         report = run_report(folded, offset, elapsed, base_counts)
         if current is not None:
             report = self.runs(current).unionByName(report)
@@ -270,9 +259,3 @@ class TransformJob:
         ).coalesce(1).write.mode("overwrite").parquet(f"{base}/steps")
         self.store.publish(target)
         return target
-
-    def _date_count(self, version: int) -> int:
-        return self.route_kpi(version).select("flight_date").distinct().count()
-
-    def facts_at(self, base: str) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(f"{base}/facts").select(*FACT_COLUMNS)

@@ -1,15 +1,19 @@
 """Versioned Parquet tables for the fact, KPI and run tables.
 
-A transform run writes every table it changes into a new version folder and
-then drops a ``_PUBLISHED`` marker into it; readers use the newest version
+A transform run writes what it changes under a new version and then drops a
+``_PUBLISHED`` marker into the version's folder; readers use the newest version
 with a marker. The tables of one run therefore appear together, and a run
 that stopped half way through publishing is invisible and simply rewritten
 when the run is repeated.
 
+Tables by date are written only for the dates a run touches. Each version lists
+the date folders it consists of, so versions share those that didn't change.
+
 Layout::
 
-    root/v000001/facts/flight_date=.../*.parquet
-    root/v000001/kpi_route/...
+    root/facts/version=1/flight_date=.../*.parquet
+    root/kpi_route/version=1/...
+    root/v000001/parts/*.parquet
     root/v000001/_PUBLISHED
 """
 
@@ -26,6 +30,8 @@ MARKER = "_PUBLISHED"
 # Rows per output file when a table is written partitioned by date.
 ROWS_PER_FILE = 2_000_000
 
+PARTS_SCHEMA = "version int, folder string"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,9 +78,10 @@ def write_by_date(df: DataFrame, path: str, key: list[str], rows_hint: int | Non
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by :func:`write_by_date`, columns in schema order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def date_folders(dates: DataFrame) -> set[str]:
+    """Names of the folders :func:`write_by_date` uses for the ``flight_date`` values of ``dates``."""
+    found = dates.select("flight_date").distinct().collect()
+    return {f"flight_date={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in found}
 
 
 class VersionedStore:
@@ -106,8 +113,29 @@ class VersionedStore:
             raise FileNotFoundError(f"no published version under {self.root}")
         return f"{self.version_path(v)}/{name}"
 
-    def read(self, name: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        return read_table(self.spark, self.table_path(name, version), schema)
+    def part_path(self, name: str, version: int) -> str:
+        """Where a run writes its share of a table that versions have in common."""
+        return f"{self.root}/{name}/version={version}"
+
+    def written_parts(self, name: str, version: int) -> list[tuple[int, str]]:
+        """The date folders a run wrote, as ``(version, folder)``."""
+        return [(version, d) for d in list_dirs(self.spark, self.part_path(name, version)) if d.startswith("flight_date=")]
+
+    def parts(self, version: int | None = None) -> list[tuple[int, str]]:
+        """The date folders a version consists of: one per date, the same for every table by date."""
+        return [tuple(r) for r in self.spark.read.schema(PARTS_SCHEMA).parquet(self.table_path("parts", version)).collect()]
+
+    def save_parts(self, version: int, parts: list[tuple[int, str]]) -> None:
+        path = f"{self.version_path(version)}/parts"
+        self.spark.createDataFrame(parts, PARTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+
+    def read_parts(self, name: str, schema: T.StructType, parts: list[tuple[int, str]]) -> DataFrame:
+        """Rows of the given date folders only, columns in schema order."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.part_path(name, version)}/{folder}" for version, folder in parts]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return rows.select(*schema.fieldNames())
 
     def publish(self, version: int) -> None:
         write_marker(self.spark, f"{self.version_path(version)}/{MARKER}")

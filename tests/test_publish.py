@@ -35,6 +35,23 @@ def test_smaller_run_after_a_stopped_one_publishes_no_leftovers(spark, data_dir,
         assert same(getattr(stopped, table)(), getattr(clean, table)())
 
 
+def test_second_run_writes_and_reads_only_the_dates_it_touches(spark, data_dir):
+    rows = staged_raw(spark, f"{data_dir}/sf0.001")
+    day = rows.groupBy("flight_date").count().orderBy(F.desc("count"), "flight_date").first()["flight_date"]
+    moved = rows.where(F.col("flight_date") == day).limit(1).withColumn("load_id", F.lit(-1).cast("long"))
+    moved = moved.withColumn("created_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+    job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "dates")))
+    first = job.run(rows)
+    second = job.run(moved)
+    for table in ("facts", "kpi_route", "kpi_airport"):
+        assert job.store.written_parts(table, second) == [(second, f"flight_date={day}")]
+    assert {d for _, d in job.store.parts(second)} == {d for _, d in job.store.parts(first)}
+    whole = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "whole")))
+    whole.run(rows.unionByName(moved))
+    for table in ("facts", "route_kpi", "airport_kpi", "changes", "ledger"):
+        assert same(getattr(job, table)(), getattr(whole, table)())
+
+
 def test_row_months_late_keeps_the_legs(spark, tmp_path):
     def row(i: int, staged: dt.datetime) -> tuple:
         values = {"row_id": i, "load_id": i, "flight_date": dt.date(2026, 1, 5), "airline": "AA", "flight_num": "1", "origin": "X", "destination": "Y", "created_at": staged}
