@@ -71,7 +71,7 @@ def airport_day_on_time_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per transform run (one run per staged load)."""
-    return published_build(spark, data_dir).runs()
+    return published_build(spark, data_dir).runs().drop("version")
 
 
 DEFAULT_DAY = "2026-03-15"

@@ -58,6 +58,7 @@ RUN_REPORT_SCHEMA = T.StructType(
         T.StructField("route_kpi_rows", T.LongType()),
         T.StructField("airport_kpi_rows", T.LongType()),
         T.StructField("duration_ms", T.LongType()),
+        T.StructField("version", T.IntegerType()),
     ]
 )
 
@@ -125,7 +126,8 @@ class TransformJob:
 
     ``steps`` collects (step, rows, duration_ms) of the last run: the rows a
     step wrote (-1 where a step writes no table) and how long it took. The
-    log is also published with the run's tables as ``steps``.
+    log is also published with the run's tables as ``steps``. In the step log and
+    the run report, ``version`` names the run.
     """
 
     def __init__(self, spark: SparkSession, store: VersionedStore):
@@ -149,15 +151,22 @@ class TransformJob:
         if current is not None:
             return current
         base = self.store.version_path(0)
-        for name, schema in {"ledger": LEDGER_SCHEMA, "runs": RUN_REPORT_SCHEMA, "steps": STEP_SCHEMA}.items():
+        for name, schema in {"ledger": LEDGER_SCHEMA, "runs": RUN_REPORT_SCHEMA}.items():
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{base}/{name}")
-        self.spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(self.store.part_path("changes", 0))
+        for name, schema in {"changes": CHANGE_SCHEMA, "steps": STEP_SCHEMA}.items():
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.store.part_path(name, 0))
         self.store.save_parts(0, [])
         self.store.publish(0)
         return 0
 
     def step_log(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.schema(STEP_SCHEMA).parquet(self.store.table_path("steps", version))
+        """Steps of every run up to ``version``."""
+        return self._of_all_runs("steps", STEP_SCHEMA, version)
+
+    def _of_all_runs(self, name: str, schema: T.StructType, version: int | None) -> DataFrame:
+        """A table to which each run adds a part of its own."""
+        published = [v for v in self.store.published_versions() if version is None or v <= version]
+        return self.spark.read.schema(schema).parquet(*[self.store.part_path(name, v) for v in published])
 
     def facts(self, version: int | None = None) -> DataFrame:
         return self.store.read_parts("facts", FACT_SCHEMA, self.store.parts(version))
@@ -175,9 +184,8 @@ class TransformJob:
         return self.spark.read.schema(RUN_REPORT_SCHEMA).parquet(self.store.table_path("runs", version))
 
     def changes(self, version: int | None = None) -> DataFrame:
-        """Change rows of every run up to ``version``; each run writes its own."""
-        published = [v for v in self.store.published_versions() if version is None or v <= version]
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*[self.store.part_path("changes", v) for v in published])
+        """Change rows of every run up to ``version``."""
+        return self._of_all_runs("changes", CHANGE_SCHEMA, version)
 
     def run(self, rows: DataFrame) -> int | None:
         """Apply every load of ``rows`` missing from the ledger; publish one version.
@@ -249,13 +257,13 @@ class TransformJob:
             self.store.read_parts(name, schema, kept).count()
             for name, schema in (("kpi_route", ROUTE_KPI_SCHEMA), ("kpi_airport", AIRPORT_KPI_SCHEMA))
         )
-        report = run_report(folded, offset, elapsed, base_counts)
+        report = run_report(folded, offset, elapsed, base_counts).withColumn("version", F.lit(target))
         if current is not None:
             report = self.runs(current).unionByName(report)
         report.coalesce(1).write.mode("overwrite").parquet(f"{base}/runs")
         self._step("publish")
         self.spark.createDataFrame(
             [(target, name, rows, ms) for name, rows, ms in self.steps], STEP_SCHEMA
-        ).coalesce(1).write.mode("overwrite").parquet(f"{base}/steps")
+        ).coalesce(1).write.mode("overwrite").parquet(self.store.part_path("steps", target))
         self.store.publish(target)
         return target
