@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions.delays import dep_delay_minutes, route_label
-from punctual.functions.text import over_limit
+from punctual.functions.text import any_over_limit, over_limit
 from punctual.schemas import LEG_FIELDS, LEG_KEY, LENGTH_LIMITS, TIMESTAMPS
 
 
@@ -44,10 +44,9 @@ def column_limit_violations(rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, per_column)
 
 
-def quarantine_over_limit(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (good, quarantined) by the length limits."""
-    bad = reduce(lambda a, b: a | b, [over_limit(c) for c in LENGTH_LIMITS])
-    return rows.where(~bad), rows.where(bad)
+def over_limit_rows(rows: DataFrame) -> DataFrame:
+    """Rows with a value that breaks its length limit."""
+    return rows.where(any_over_limit())
 
 
 def route_label_collisions(rows: DataFrame) -> DataFrame:

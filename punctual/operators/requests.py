@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,42 @@ def transform_step_timings(events: DataFrame) -> DataFrame:
     )
 
 
+def step_log_check(entries: DataFrame, events: DataFrame) -> DataFrame:
+    """Match a table of finished steps with the step_end log lines per run id, env and step.
+
+    Both sides are stacked and grouped once, so a key missing on one side, or
+    NULL in part, needs no special join.
+    """
+    key = ["job_run_id", "env", "step"]
+    ends = events.where((F.col("service") == "transform-service") & (F.col("kind") == "step_end"))
+    both = entries.select(*key, "rows", "duration_ms", F.lit(True).alias("stored")).unionByName(
+        ends.select(*key, "rows", "duration_ms", F.lit(False).alias("stored"))
+    )
+    stored, known = F.col("stored"), F.coalesce(F.col("rows") >= 0, F.lit(False))
+    verdict = (
+        F.when(F.col("logged_ends") == 0, "not_logged")
+        .when(F.col("table_ends") == 0, "not_in_table")
+        .when(F.col("table_ends") != F.col("logged_ends"), "ends_differ")
+        .when(F.col("unknown") > 0, "rows_unknown")
+        .when(F.col("table_rows") != F.col("logged_rows"), "rows_differ")
+        .otherwise("match")
+    )
+    return (
+        both.groupBy(*key)
+        .agg(
+            F.count_if(stored).alias("table_ends"),
+            F.count_if(~stored).alias("logged_ends"),
+            F.sum(F.when(stored & known, F.col("rows"))).alias("table_rows"),
+            F.sum(F.when(~stored & known, F.col("rows"))).alias("logged_rows"),
+            F.sum(F.when(stored, F.col("duration_ms"))).alias("table_ms"),
+            F.sum(F.when(~stored, F.col("duration_ms"))).alias("logged_ms"),
+            F.count_if(~known).alias("unknown"),
+        )
+        .withColumn("verdict", verdict)
+        .drop("unknown")
+    )
+
+
 def transform_run_outcomes(events: DataFrame) -> DataFrame:
     """Starts, successes and failures per run id, with the last failure time."""
     t = events.where(F.col("service") == "transform-service")
@@ -58,7 +94,7 @@ def request_trace_pairs(events: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(
             F.min_by(
-                F.struct("service", "event_ts", "correlation_id", "path", "http_method", "client_ip", "content_length"),
+                F.struct("service", "event_ts", "correlation_id", "path", "http_method", "client_ip", "content_length", "env"),
                 F.struct("event_ts", "log_id"),
             ).alias("s")
         )
@@ -80,6 +116,49 @@ def request_trace_pairs(events: DataFrame) -> DataFrame:
         F.col("s.http_method").alias("http_method"),
         F.col("s.client_ip").alias("client_ip"),
         F.col("s.content_length").alias("content_length"),
+        F.col("s.env").alias("env"),
+    )
+
+
+# Endpoints that serve the KPI tables.
+KPI_PATHS = ["/kpis/delay-by-route", "/kpis/on-time-by-airport"]
+
+
+def kpi_staleness(traces: DataFrame, events: DataFrame) -> DataFrame:
+    """Per day and KPI endpoint, how old the tables were when successful requests read them.
+
+    The age is the time since the environment's last successful transform run.
+    Requests meet the runs of their own hour in a window; for earlier runs each
+    hour carries the last one before it, so no task holds an environment's whole
+    history of requests.
+    """
+    hour = F.date_trunc("hour", "at").alias("hour")
+    served = traces.where((F.col("status") == 200) & F.col("path").isin(KPI_PATHS)).select(
+        "env", F.col("start_ts").alias("at"), "path", F.lit(None).cast("timestamp_ntz").alias("run_ts")
+    )
+    runs = events.where((F.col("kind") == "transform_success") & F.col("env").isNotNull()).select(
+        "env", F.col("event_ts").alias("at"), F.lit(None).cast("string").alias("path"), F.col("event_ts").alias("run_ts")
+    )
+    timeline = served.unionByName(runs).select("*", hour)
+    earlier = Window.partitionBy("env").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy("env", "hour")
+        .agg(F.max("run_ts").alias("last_run"))
+        .select("env", "hour", F.max("last_run").over(earlier).alias("carried_ts"))
+    )
+    so_far = Window.partitionBy("env", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    age = F.timestamp_diff("MICROSECOND", F.coalesce("run_ts", "carried_ts"), F.col("at")) / 60_000_000
+    return (
+        timeline.withColumn("run_ts", F.max("run_ts").over(so_far))
+        .where(F.col("path").isNotNull())
+        .join(carried, ["env", "hour"], "left")
+        .groupBy(F.to_date("at").alias("day"), "path")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(age.isNull()).alias("unknown_age"),
+            F.avg(age).alias("avg_age_min"),
+            F.max(age).alias("max_age_min"),
+        )
     )
 
 

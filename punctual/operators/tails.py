@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.functions.delays import minutes_between
+from punctual.functions.delays import dep_delay_minutes, minutes_between
 from punctual.schemas import LEG_KEY, TIMESTAMPS
 
 
@@ -33,30 +33,58 @@ def _rotation_window() -> Window:
     )
 
 
-def rotation_pairs(legs: DataFrame) -> DataFrame:
-    """Each leg paired with the same aircraft's previous leg that day."""
+def _turns(legs: DataFrame) -> DataFrame:
+    """Each leg after an aircraft's first of the day, with the leg before it as ``prev_`` columns."""
     w = _rotation_window()
-    prev = {c: F.lag(c).over(w) for c in ("flight_num", "sched_arr_ts", "actual_arr_ts")}
+    prev = ("flight_num", "destination", "sched_arr_ts", "actual_arr_ts")
     return (
         _with_tail(legs)
         .where(F.col("sched_dep_ts").isNotNull())
         .select(
             "tail_num", "flight_date", "airline", "flight_num", "origin", "destination",
             "sched_dep_ts", "actual_dep_ts",
-            prev["flight_num"].alias("prev_flight_num"),
-            prev["sched_arr_ts"].alias("prev_sched_arr_ts"),
-            prev["actual_arr_ts"].alias("prev_actual_arr_ts"),
+            *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
             F.row_number().over(w).alias("pos"),
         )
         .where(F.col("pos") > 1)
-        .select(
-            "tail_num", "flight_date", "airline", "flight_num", "origin", "destination",
-            "prev_flight_num",
-            minutes_between("prev_sched_arr_ts", "prev_actual_arr_ts").alias("prev_arr_delay_min"),
-            minutes_between("prev_actual_arr_ts", "sched_dep_ts").alias("turn_min"),
-            minutes_between("sched_dep_ts", "actual_dep_ts").alias("dep_delay_min"),
+        .withColumn("prev_arr_delay_min", minutes_between("prev_sched_arr_ts", "prev_actual_arr_ts"))
+        .withColumn("dep_delay_min", dep_delay_minutes())
+    )
+
+
+def rotation_pairs(legs: DataFrame) -> DataFrame:
+    """Each leg paired with the same aircraft's previous leg that day."""
+    return _turns(legs).select(
+        "tail_num", "flight_date", "airline", "flight_num", "origin", "destination",
+        "prev_flight_num",
+        "prev_arr_delay_min",
+        minutes_between("prev_actual_arr_ts", "sched_dep_ts").alias("turn_min"),
+        "dep_delay_min",
+    )
+
+
+def turn_buffer_by_airport(legs: DataFrame) -> DataFrame:
+    """Per airport, the median scheduled turn time and the share of all knock-on delay.
+
+    A turn counts where the aircraft leaves from the airport it arrived at. Its
+    knock-on delay is what the late arrival and the late departure have in common.
+    """
+    scheduled = F.timestamp_diff("MICROSECOND", "prev_sched_arr_ts", "sched_dep_ts") / 60_000_000
+    arrival, departure = F.col("prev_arr_delay_min"), F.col("dep_delay_min")
+    knock_on = F.when((arrival > 0) & (departure > 0), F.least(arrival, departure)).otherwise(0)
+    per_airport = (
+        _turns(legs)
+        .where(F.col("prev_destination") == F.col("origin"))
+        .groupBy(F.col("origin").alias("airport"))
+        .agg(
+            F.count(F.lit(1)).alias("turns"),
+            F.percentile(scheduled, F.lit(0.5)).alias("median_turn_min"),
+            F.sum(knock_on).alias("knock_on_min"),
         )
     )
+    # One row per airport is left here, so the total fits one task.
+    total = F.sum("knock_on_min").over(Window.partitionBy())
+    return per_airport.withColumn("knock_on_share", F.col("knock_on_min") / F.when(total != 0, total))
 
 
 def daily_utilization(legs: DataFrame) -> DataFrame:

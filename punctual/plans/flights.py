@@ -197,7 +197,10 @@ def fact_as_of_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01
 
 def fact_upsert_single_batch(spark: SparkSession, data_dir: str, cutoff: str = "2026-04-01 00:00:00",
                              month: str = "2026-03") -> DataFrame:
-    """Upsert one batch (later loads' legs of one month, latest version each) into the facts before ``cutoff``."""
+    """Upsert one batch (later loads' legs of one month, latest version each) into the facts before ``cutoff``.
+
+    The number of inserted plus updated rows is written to the shared folder.
+    """
     moment = _wall_clock(cutoff)
     rows = staged_raw(spark, data_dir)
     decisions = cut_lineage(load_decisions(rows))
@@ -211,6 +214,9 @@ def fact_upsert_single_batch(spark: SparkSession, data_dir: str, cutoff: str = "
     batch = candidates.groupBy(*LEG_KEY).agg(
         *[F.max_by(c, F.struct("created_at", "row_id")).alias(c) for c in TIMESTAMPS]
     )
+    batch = cut_lineage(batch)
+    report = batch.agg(F.count(F.lit(1)).alias("upserted_rows"))
+    report.write.mode("overwrite").parquet(new_work_dir(spark, "upsert-report"))
     return upsert(existing, batch)
 
 
@@ -296,7 +302,10 @@ def staged_repeated_leg_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_limit_violations(staged_rows(spark, data_dir))
+    """Values over their length limit. The rows holding them are quarantined in the shared folder."""
+    out = new_work_dir(spark, "over-limit-quarantine")
+    quality.over_limit_rows(staged_rows(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return quality.column_limit_violations(read_staged(spark, out))
 
 
 def route_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +349,11 @@ def tail_rotation_knock_on(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails.rotation_pairs(tails.latest_leg_versions(staged_rows(spark, data_dir)))
 
 
+def tail_turn_buffer_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where tight turns spread delay: scheduled turn time and knock-on delay per airport."""
+    return tails.turn_buffer_by_airport(tails.latest_leg_versions(staged_rows(spark, data_dir)))
+
+
 def tail_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return tails.daily_utilization(tails.latest_leg_versions(staged_rows(spark, data_dir)))
 

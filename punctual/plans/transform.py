@@ -187,10 +187,11 @@ class TransformJob:
         """Change rows of every run up to ``version``."""
         return self._of_all_runs("changes", CHANGE_SCHEMA, version)
 
-    def run(self, rows: DataFrame) -> int | None:
+    def run(self, rows: DataFrame) -> int:
         """Apply every load of ``rows`` missing from the ledger; publish one version.
 
-        Returns the published version, or the current one if nothing was pending.
+        Returns the published version, or the current one if nothing was pending
+        (version 0 with empty tables in a new store).
         """
         started = self._mark = time.monotonic()
         self.steps = []
@@ -208,7 +209,7 @@ class TransformJob:
         # columns it needs from the Parquet input, which costs less than
         # writing and re-reading all columns of the input.
         if pending.isEmpty():
-            return current
+            return self.bootstrap()
         self._step("pending_loads")
         # Only the flight dates the pending loads touch can change: the leg key
         # and both KPI keys contain the date, and label clashes are per date.

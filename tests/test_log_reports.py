@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import json
 import re
@@ -47,6 +48,7 @@ def parsed(spark, data_dir):
             duration_ms=obj.get("durationMs", _num(msg, "durationMs") if kind == "request_end" else None),
             status=_num(msg, "status"), request_id=obj.get("requestId"), path=obj.get("path"),
             http_method=obj.get("httpMethod"), client_ip=obj.get("clientIp"),
+            correlation_id=obj.get("correlationId"), content_length=_num(msg, "contentLength"),
         )
     unique = {}
     for log_id in sorted(events):
@@ -118,3 +120,111 @@ def test_trace_pairs(spark, parsed):
         e = ends.get(rid)
         assert got[rid]["start_ts"] == s["event_ts"] and got[rid]["path"] == s["path"]
         assert got[rid]["status"] == (e["status"] if e else None)
+
+
+def _traces(unique):
+    """First start line of each request with its first end line, or None."""
+    starts, ends = {}, {}
+    for e in sorted(unique, key=lambda x: x["event_ts"]):
+        side = {"request_start": starts, "request_end": ends}.get(e["kind"])
+        if side is not None:
+            side.setdefault(e["request_id"], e)
+    return [(s, ends.get(rid)) for rid, s in starts.items()]
+
+
+def test_run_outcomes(spark, parsed):
+    folder, events, _, _ = parsed
+    expected = {}
+    for e in {e["line"]: e for e in events.values() if e["service"] == "transform-service"}.values():
+        x = expected.setdefault(e["job_run_id"], [0, 0, 0, None, None])
+        for i, kind in enumerate(("transform_start", "transform_success", "transform_failed")):
+            x[i] += e["kind"] == kind
+        if e["kind"] == "transform_failed":
+            x[3] = max(x[3] or e["event_ts"], e["event_ts"])
+        if e["kind"] == "transform_end" and e["duration_ms"] is not None:
+            x[4] = (x[4] or 0) + e["duration_ms"]
+    got = {r["job_run_id"]: [r["starts"], r["successes"], r["failures"], r["last_failure_ts"], r["total_ms"]]
+           for r in log_jobs.transform_run_outcomes(spark, folder).collect()}
+    assert got == expected
+
+
+def test_correlation_ids_shared_by_requests(spark, parsed):
+    folder, _, _, unique = parsed
+    groups = {}
+    for s, _ in _traces(unique):
+        if s["correlation_id"] is not None:
+            groups.setdefault(s["correlation_id"], []).append(s)
+    expected = {
+        (c, len(g), len({s["client_ip"] for s in g} - {None}), len({s["service"] for s in g}),
+         min(s["event_ts"] for s in g), max(s["event_ts"] for s in g))
+        for c, g in groups.items() if len(g) > 1
+    }
+    got = log_jobs.correlation_fanout(spark, folder).select(
+        "correlation_id", "requests", "clients", "services", "first_ts", "last_ts")
+    assert expected and {tuple(r) for r in got.collect()} == expected
+
+
+def test_daily_upload_requests(spark, parsed):
+    folder, _, _, unique = parsed
+    expected = {}
+    for s, e in _traces(unique):
+        if s["path"] == "/ingest/flights" and s["http_method"] == "POST":
+            x = expected.setdefault(s["event_ts"].date(), [0, 0, 0, 0])
+            x[0] += 1
+            x[1] += e is not None and (e["status"] or 0) >= 400
+            x[2] += e is None
+            x[3] += max(s["content_length"] or 0, 0)
+    got = {r["day"]: [r["uploads"], r["failed"], r["unfinished"], r["bytes"]]
+           for r in log_jobs.ingest_upload_requests_daily(spark, folder).collect()}
+    assert expected and got == expected
+
+
+def test_staleness_of_served_figures(spark, parsed):
+    folder, events, _, unique = parsed
+    runs = {}
+    for e in events.values():
+        if e["kind"] == "transform_success" and e["env"] is not None:
+            runs.setdefault(e["env"], []).append(e["event_ts"])
+    runs = {env: sorted(times) for env, times in runs.items()}
+    groups = {}
+    for s, e in _traces(unique):
+        if e and e["status"] == 200 and s["path"] in ("/kpis/delay-by-route", "/kpis/on-time-by-airport"):
+            times = runs.get(s["env"], [])
+            i = bisect.bisect_right(times, s["event_ts"])
+            age = (s["event_ts"] - times[i - 1]).total_seconds() / 60 if i else None
+            groups.setdefault((s["event_ts"].date(), s["path"]), []).append(age)
+    got = {(r["day"], r["path"]): r for r in log_jobs.served_kpi_staleness(spark, folder).collect()}
+    assert groups and set(got) == set(groups)
+    for k, ages in groups.items():
+        known = [a for a in ages if a is not None]
+        assert (got[k]["requests"], got[k]["unknown_age"]) == (len(ages), len(ages) - len(known))
+        assert got[k]["avg_age_min"] == (pytest.approx(np.mean(known)) if known else None)
+        assert got[k]["max_age_min"] == (pytest.approx(max(known)) if known else None)
+
+
+def test_step_log_against_service_logs(spark, parsed):
+    folder, _, _, unique = parsed
+    sides = ({}, {})
+    for r in spark.read.parquet(f"{folder}/step_log.parquet").collect():
+        sides[0].setdefault((r["job_run_id"], r["env"], r["step"]), []).append((r["rows"], r["duration_ms"]))
+    for e in unique:
+        if e["service"] == "transform-service" and e["kind"] == "step_end":
+            sides[1].setdefault((e["job_run_id"], e["env"], e["step"]), []).append((e["rows"], e["duration_ms"]))
+    expected = {}
+    for k in sides[0].keys() | sides[1].keys():
+        stored, logged = (side.get(k, []) for side in sides)
+        rows = [sum(known) if (known := [r for r, _ in g if r is not None and r >= 0]) else None for g in (stored, logged)]
+        ms = [sum(known) if (known := [m for _, m in g if m is not None]) else None for g in (stored, logged)]
+        if not logged:
+            verdict = "not_logged"
+        elif not stored:
+            verdict = "not_in_table"
+        elif len(stored) != len(logged):
+            verdict = "ends_differ"
+        elif any(r is None or r < 0 for r, _ in stored + logged):
+            verdict = "rows_unknown"
+        else:
+            verdict = "match" if rows[0] == rows[1] else "rows_differ"
+        expected[k] = (len(stored), len(logged), *rows, *ms, verdict)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in log_jobs.step_log_vs_service_logs(spark, folder).collect()}
+    assert got == expected
