@@ -34,12 +34,15 @@ SAMPLE_DOCS = 3000
 SAMPLE_CHARS = 20_000
 
 WINDOW = 32
-NGRAMS = (3, 4, 5)
-BUCKETS = 1 << 17
+NGRAMS = (4, 5, 6)
+BUCKETS = 1 << 19
 DIMENSIONS = 8
 #: Standard errors by which a bucket's frequency in toxic and clean texts must differ; others would only memorise single texts and stay zero.
 LEAST_SIGNAL = 4.0
 
+#: How much more a toxic text counts in training than a clean one, as there are fewer of them.
+TOXIC_WEIGHT = 3.0
+
 
 def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers and buckets of the character n-grams of every word, and of the words themselves."""
@@ -131,7 +134,8 @@ class SubwordSoftmax:
                 mean = np.stack([np.bincount(owner, share * vectors[bucket, d], len(part)) for d in range(DIMENSIONS)], axis=1)
                 logits = mean @ self.weights + self.bias
                 chance = np.exp(logits - np.logaddexp(*logits.T)[:, None])
-                error = (chance - np.stack([1 - toxic[text[part]], toxic[text[part]]], axis=1)) / len(part)
+                kind = toxic[text[part]]
+                error = (chance - np.stack([1 - kind, kind], axis=1)) * np.where(kind == 1, TOXIC_WEIGHT, 1)[:, None] / len(part)
                 pull = np.bincount(bucket, share * error[owner, 1], len(used))[:, None] * (self.weights[:, 1] - self.weights[:, 0])
                 for value, square, at, gradient in (
                     (self.vectors, squares[0], used, pull),
