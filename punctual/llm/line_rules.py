@@ -1,9 +1,10 @@
 """Line-first quality rules for documents, in built-in functions only.
 
 Every line is judged by itself: lines of symbols or shouting, menus and stray
-fragments, and page boilerplate fail. A document is rejected if the failing lines
-hold too much of its text. It is also rejected if it is very short or repeats
-itself, which the counts in the result let a reader check.
+fragments, and page boilerplate fail. They are removed from the text; blank lines
+stay. A document is rejected if the failing lines hold too much of its text. It is
+also rejected if it is very short or repeats itself, which the counts in the result
+let a reader check.
 
 A null or empty text has no words, fails and is rejected. Null ids and repeated
 rows come back as they are; an empty table gives an empty one.
@@ -46,6 +47,10 @@ def count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def has_words(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line with words breaks a punctuation, navigation or boilerplate rule."""
     words = F.size(words_of(line))
@@ -70,21 +75,23 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
-    """``docs`` without its text, with the counts, ``base_failed``, ``n_lost_words`` (words in failing lines) and ``kept``."""
+    """``docs`` with ``clean_text`` (the text without failing lines) for its text, the counts, ``base_failed``, ``n_lost_words`` (words in failing lines) and ``kept``."""
     text, words, lines, hashes = (free_name(docs, x) for x in ("_text", "_words", "_lines", "_hashes"))
     n = F.col("n_words")
     window = lambda i: F.xxhash64(F.slice(words, i, WINDOW))
     sorted_windows = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
-    own = [c for c in docs.columns if c not in ("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_lost_words", "kept")]
+    own = [c for c in docs.columns if c not in ("text", "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_lost_words", "kept")]
     split = docs.select(*own, F.coalesce("text", F.lit("")).alias(text)).withColumn(words, words_of(F.col(text)))
     counted = (
         split.withColumn("n_words", F.size(words).cast("long"))
-        .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+        .withColumn(lines, F.filter(F.split(text, "\n"), has_words))
         .withColumn(hashes, F.when(n >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)), window)))
     )
     lost = F.aggregate(lines, F.lit(0), lambda total, line: total + F.when(line_fails(line), F.size(words_of(line))).otherwise(0))
+    passing = F.filter(F.split(text, "\n"), lambda line: ~has_words(line) | ~line_fails(line))
     measured = counted.select(
         *own,
+        F.array_join(passing, "\n").alias("clean_text"),
         n,
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         count_of(F.col(text), SYMBOLS).cast("long").alias("n_symbols"),

@@ -51,3 +51,10 @@ def test_verdicts(documents):
         *[(str(i), i in (1, 6, 8)) for i in range(1, 9)], ("None", True), ("None", True),
     ]
     assert judge_documents(documents(page).limit(0)).count() == 0
+
+
+def test_failing_lines_are_removed(documents):
+    prose = "The river rose in the night and the bridge was closed until noon."
+    texts = {1: f"Home\n{prose}\n\nAccept cookies now.\n  {prose}\n### $$$ %%%\n", 2: f"{prose}\r\n\n{prose}", 3: "Menu", 4: None}
+    rows = judge_documents(documents([*texts.items()]).withColumn("clean_text", F.lit("own"))).collect()
+    assert {r["doc_id"]: r["clean_text"] for r in rows} == {1: f"{prose}\n\n  {prose}\n", 2: texts[2], 3: "", 4: ""}
