@@ -65,12 +65,11 @@ def subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window of every text, and first word and end of every window; a text's last window ends with the text."""
+    """First window of every text, and first word and end of every window; one starts at each word that has a whole window left."""
     size = np.diff(offsets)
-    count = np.maximum(-(-size // WINDOW), 1)
-    text = np.repeat(np.arange(len(size)), count)
-    first = offsets[:-1][text] + np.minimum(ragged(np.zeros(len(size)), count) * WINDOW, np.maximum(size - WINDOW, 0)[text])
-    return np.cumsum(count) - count, first, np.minimum(first + WINDOW, offsets[1:][text])
+    count = np.maximum(size - WINDOW, 0) + 1
+    first = ragged(offsets[:-1], count)
+    return np.cumsum(count) - count, first, np.minimum(first + WINDOW, np.repeat(offsets[1:], count))
 
 
 def window_scores(words: Words, first: np.ndarray, end: np.ndarray, features: tuple[np.ndarray, np.ndarray], odds: np.ndarray) -> np.ndarray:
@@ -123,7 +122,8 @@ class SubwordSoftmax:
         squares = [np.full_like(x, 1e-8) for x in (self.vectors, self.weights, self.bias)]
         for _ in range(epochs):
             look = window_scores(words, first, end, features, self.odds()[0])
-            chosen = np.lexsort((look, text))[np.append(opening[1:], len(first)) - 1]
+            best = np.flatnonzero(look == np.maximum.reduceat(look, opening)[text])
+            chosen = best[np.unique(text[best], return_index=True)[1]]
             for part in np.array_split(rng.permutation(chosen), -(-len(chosen) // batch)):
                 size = end[part] - first[part]
                 codes = words.codes[ragged(first[part], size)]

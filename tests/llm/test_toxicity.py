@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from punctual.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity
+from punctual.llm.toxicity import THRESHOLD, WINDOW, drop_toxic, score_toxicity
 
 # Stand-ins for insults, made up for the test.
 BAD = ["grumblefax", "snorkwit", "blatherhog"]
@@ -47,3 +47,11 @@ def test_dropping_and_missing_labels(corpus):
     assert {r["doc_id"] % 6 for r in kept.collect()} == {1, 2, 3, 4, 5}
     assert drop_toxic(docs, labels.limit(0)).count() == docs.count()
     assert drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_place_in_the_text_does_not_matter(documents, corpus):
+    """Two made-up insults side by side count together wherever they stand."""
+    docs, labels = corpus
+    texts = [" ".join(["ka"] * n + BAD[:2] + ["ka"] * (3 * WINDOW - n)) for n in range(WINDOW, 2 * WINDOW)]
+    scores = [r["score"] for r in score_toxicity(documents([*enumerate(texts)]), docs, labels).collect()]
+    assert max(scores) == pytest.approx(min(scores))
