@@ -1,7 +1,8 @@
 """Jobs over a corpus folder: each applies one operator to its whole table.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and ``benchmark``
+(item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import bitslices, bpe, licences, line_rules, line_runs, maxent, mixing, pii, simhash, toxicity
+from punctual.llm import audit, bitslices, bpe, licences, line_rules, line_runs, maxent, mixing, pii, ranking, simhash, spans, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -110,3 +111,18 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     planned = mixing.with_copies(docs, "copies").withColumn("size", mixing.word_count("text"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find leaked passages."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how like it an edited copy and the next document are."""
+    return spans.compare_with_next(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of each source, in every order of applying them."""
+    return audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

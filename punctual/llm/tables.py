@@ -52,3 +52,19 @@ def with_position(df: DataFrame, order: list[Column], position: str) -> DataFram
     )
     place = F.col(before) + F.col(local).bitwiseAND((1 << 33) - 1)
     return rows.join(counts, part).withColumn(position, place).drop(local, part, before)
+
+
+#: Keys that are sent to every task apart from a join, as each has more than this share of the rows.
+HOT_SHARE = 1 / 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of a stored table with one row per value of ``key``, whose number of rows is in ``size``.
+
+    Values with very many rows would send them all to one task. There are fewer than
+    ``1 / HOT_SHARE`` of them, so their groups go to the rows instead.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    hot = F.broadcast(groups.where(F.col(size) > total * HOT_SHARE))
+    cold = groups.where(F.col(size) <= total * HOT_SHARE)
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(cold, key))

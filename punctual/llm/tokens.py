@@ -56,3 +56,13 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     shift = np.asarray(starts, dtype=np.int64) - np.concatenate([[0], np.cumsum(lengths)[:-1]]) if len(lengths) else starts
     return np.repeat(shift, lengths) + np.arange(total, dtype=np.int64)
+
+
+#: Lower-cases A-Z and blanks every other ASCII character that is neither letter nor digit.
+LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 32 for b in range(256))
+
+
+def split_terms(texts: pa.Array) -> Words:
+    """Runs of ASCII letters, digits and non-ASCII characters; A-Z lower-cased. Null texts have none."""
+    plain = [(t.as_py() or b"").translate(LETTERS) for t in texts.cast(pa.binary())]
+    return split_words(pa.array(plain, pa.binary()), lower=False)
