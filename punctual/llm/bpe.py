@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from punctual.llm.tables import free_name
 from punctual.llm.tokens import pieces, ragged
 
 #: How byte-level tokenizers cut a text into words before merging.
@@ -159,7 +160,12 @@ def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def encode(docs: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of ``text`` in the array column ``ids``."""
+    """``docs`` with the token ids of ``text`` in the array column ``ids``.
+
+    Null and empty texts have no ids. Repeated rows each come back, and an empty table
+    stays empty. If ``docs`` has a column of that name, the new one gets underscores.
+    """
+    ids = free_name(docs, ids)
     model = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +177,8 @@ def encode(docs: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 
 
 def decode(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``docs`` with the text of the token ids in ``ids``; null ids give an empty text."""
+    """``docs`` with the text of the token ids in ``ids``; null ids give an empty text. A taken column name gets underscores."""
+    text = free_name(docs, text)
     model = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Line-first quality rules for documents, in built-in functions only.
 
 Every line is judged by itself: lines of symbols or shouting, menus and stray
-fragments, and page boilerplate fail. They are removed from the text; blank lines
+fragments, and page boilerplate fail. Amounts, percentages and a lone ``&`` aren't
+counted as symbols, and a boilerplate phrase fails a line only if it is most of it. They are removed from the text; blank lines
 stay. A document is rejected if the failing lines hold too much of its text. It is
 also rejected if it is very short or repeats itself, which the counts in the result
 let a reader check.
@@ -27,14 +28,21 @@ MAX_REPEATED_PERCENT = 30
 #: Share of its words that a document may lose to failing lines.
 MAX_LOST = 0.3
 
-#: Phrases of page furniture; a line of at most BOILERPLATE_WORDS words with one of them fails.
+#: Phrases of page furniture; a line fails if they are half of it or more.
 BOILERPLATE = (
     "accept cookies|all rights reserved|click here|cookie policy|enable javascript|log in|privacy policy|read more|"
     "share this|sign in|sign up|skip to content|subscribe to|terms of service|terms of use|use of cookies"
 )
-BOILERPLATE_WORDS = 30
 #: A shorter line must end like a sentence, else it is taken for a menu entry or fragment.
 FRAGMENT_WORDS = 4
+#: A line of at most this many words in capitals that doesn't end like a sentence is taken for a menu.
+MENU_WORDS = 12
+#: Characters between the entries of a menu, and the most words of an entry.
+SEPARATORS = "|•·»›"
+ENTRY_WORDS = 3
+#: Symbols that belong to running text.
+IN_TEXT = r"\$(?=[0-9])|(?<=[0-9])[%$]|(?<= )&(?= )"
+SENTENCE_END = r"[.!?:;…。！？\"'”»)][\x20\x09-\x0D]*$"
 
 
 def words_of(text: Column) -> Column:
@@ -54,11 +62,16 @@ def has_words(line: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line with words breaks a punctuation, navigation or boilerplate rule."""
     words = F.size(words_of(line))
-    marks = count_of(line, SYMBOLS + "!")
+    too_many = lambda marks: marks * 5 > words + 5
+    separators = count_of(line, SEPARATORS)
+    capitals = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])\p{Lu}"))
+    phrases = rf"\b({BOILERPLATE})\b"
+    lower = F.lower(line)
     return (
-        (marks * 5 > words + 5)
-        | ((words < FRAGMENT_WORDS) & ~line.rlike(r"[.!?:;…。！？\"'”»)][\x20\x09-\x0D]*$"))
-        | ((words <= BOILERPLATE_WORDS) & F.lower(line).rlike(rf"\b({BOILERPLATE})\b"))
+        (too_many(count_of(line, SYMBOLS + "!")) & too_many(count_of(F.regexp_replace(line, IN_TEXT, ""), SYMBOLS + "!")))
+        | ((separators > 1) & (words - separators <= ENTRY_WORDS * (separators + 1)))
+        | ((words <= MENU_WORDS) & ~line.rlike(SENTENCE_END) & ((words < FRAGMENT_WORDS) | (capitals * 5 >= words * 4)))
+        | (lower.rlike(phrases) & (F.length(F.regexp_replace(lower, phrases, "")) * 2 <= F.length(line)))
     )
 
 

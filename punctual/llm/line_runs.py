@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.llm.tables import free_name, stored, with_row_key
@@ -107,16 +107,27 @@ def later_copies(lines: DataFrame) -> DataFrame:
     return copies
 
 
+def deleted_lines(copies: DataFrame) -> DataFrame:
+    """``(row, gone)`` from passages ``(row, at, last)`` that may overlap: for each line up to the last deleted one whether it is deleted."""
+    earlier = Window.partitionBy("row").orderBy("at", "last").rowsBetween(Window.unboundedPreceding, -1)
+    apart = (
+        copies.withColumn("done", F.coalesce(F.max("last").over(earlier), F.lit(-1)))
+        .where("last > done")
+        .withColumn("first", F.greatest("at", F.col("done") + 1))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("first", "last", "done"))).alias("runs"))
+    )
+    marks = lambda run: F.concat(F.array_repeat(F.lit(False), run["first"] - run["done"] - 1), F.array_repeat(F.lit(True), run["last"] - run["first"] + 1))
+    return apart.select("row", F.flatten(F.transform("runs", marks)).alias("gone"))
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the passages that repeat an earlier one."""
     key, gone = free_name(docs, "_row"), free_name(docs, "_gone")
     rows = with_row_key(docs, "documents", key)
     lines = stored(line_table(rows, key, min_words), "lines")
-    copies = later_copies(lines).groupBy(F.col("row").alias(key)).agg(F.collect_set(F.struct("at", "last")).alias(gone))
-    left = F.filter(
-        F.split("text", "\n"),
-        lambda _, i: ~F.exists(gone, lambda span: (span["at"] <= i) & (i <= span["last"])),
-    )
+    copies = deleted_lines(later_copies(lines)).toDF(key, gone)
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.get(gone, i), F.lit(False)))
     # Hashing the small side saves sorting, and spilling, the texts.
     cleaned = rows.join(copies.hint("shuffle_hash"), key, "left").withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:

@@ -7,6 +7,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from punctual.llm.bpe import ByteBpe, decode, encode, round_trip_digests
@@ -50,3 +51,10 @@ def test_bytes_that_are_not_utf8_are_replaced(library):
     ids, offsets = own.encode(["日"])
     part = ids[:1]
     assert own.decode(part, offsets * 0 + [0, 1]) == [reference.decode(part.tolist(), skip_special_tokens=False)]
+
+
+def test_taken_column_names(documents):
+    docs = documents([(1, "some text"), (1, "some text"), (2, None)]).withColumn("ids", F.lit("own")).withColumn("decoded", F.lit("own"))
+    rows = decode(encode(docs, PATH), PATH, "ids_").collect()
+    assert sorted((r["doc_id"], r["ids"], r["decoded"], r["decoded_"]) for r in rows) == [(1, "own", "own", "some text")] * 2 + [(2, "own", "own", "")]
+    assert encode(docs.limit(0), PATH).count() == 0

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from punctual.llm.line_rules import judge_documents
+from punctual.llm.line_rules import judge_documents, line_fails
 
 
 def counts(text: str | None) -> tuple:
@@ -58,3 +58,18 @@ def test_failing_lines_are_removed(documents):
     texts = {1: f"Home\n{prose}\n\nAccept cookies now.\n  {prose}\n### $$$ %%%\n", 2: f"{prose}\r\n\n{prose}", 3: "Menu", 4: None}
     rows = judge_documents(documents([*texts.items()]).withColumn("clean_text", F.lit("own"))).collect()
     assert {r["doc_id"]: r["clean_text"] for r in rows} == {1: f"{prose}\n\n  {prose}\n", 2: texts[2], 3: "", 4: ""}
+
+
+def test_menus_fail_and_plain_sentences_pass(spark):
+    menus = ["Home | About | Contact", "Home About Us Products Contact Us", "News • Sport • Weather • Travel tips", "Accept cookies now.", "$$$ ### !!!", "Click here to read more."]
+    sentences = [
+        "Prices rose 5% in May & 7% in June.",
+        "It costs $5!",
+        "We paid $5 for 20% more!",
+        "The new privacy policy was debated in parliament on Monday.",
+        "Anna Maria Weber met Jan Novak in Berlin.",
+        "the line goes on without an end",
+    ]
+    lines = spark.createDataFrame([(x,) for x in menus + sentences], "line string")
+    failed = {r["line"] for r in lines.where(line_fails(F.col("line"))).collect()}
+    assert failed == set(menus)
