@@ -28,3 +28,8 @@ def any_over_limit(columns: list[str] | None = None) -> Column:
 def strip_controls(c: Column) -> Column:
     """Remove characters with code point <= 32 (space, tab, CR...) from both ends."""
     return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
+def is_blank(column: str) -> Column:
+    """NULL, empty or only spaces."""
+    return F.coalesce(F.trim(F.col(column)) == "", F.lit(True))

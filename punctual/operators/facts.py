@@ -61,3 +61,11 @@ def upsert(facts: DataFrame, batch: DataFrame) -> DataFrame:
     batch_facts = with_delays(batch)
     kept = facts.join(batch_facts.select(*LEG_KEY), LEG_KEY, "left_anti")
     return kept.select(*FACT_COLUMNS).unionByName(batch_facts.select(*FACT_COLUMNS))
+
+
+def facts_with_source(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The fact table with ``tail_num``, ``row_id`` and load order ``seq`` of the staged row that last wrote each leg."""
+    source = F.struct(*TIMESTAMPS, "tail_num", "row_id", "seq")
+    latest = accepted_rows(rows, decisions).groupBy(*LEG_KEY).agg(F.max_by(source, "seq").alias("last"))
+    legs = latest.select(*LEG_KEY, "last.*")
+    return legs.withColumn("dep_delay_min", dep_delay_minutes()).withColumn("arr_delay_min", arr_delay_minutes())

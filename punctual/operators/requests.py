@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punctual.operators.running import with_running_max
+from punctual.session import cut_lineage
+from punctual.sources.logs import error_cause
+
 
 def transform_step_timings(events: DataFrame) -> DataFrame:
     """Rows and durations of transform steps per run id, env and step."""
@@ -162,6 +166,51 @@ def kpi_staleness(traces: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def transform_outages(traces: DataFrame, events: DataFrame) -> DataFrame:
+    """Per environment the periods in which transform runs kept failing: causes, recovery, and KPI reads served meanwhile.
+
+    An outage lasts from its first failure to the next success, so all failures since
+    the same last success belong together. Failures come before a success of the same time.
+    """
+    place = F.coalesce(F.concat(F.lit("="), "env"), F.lit("")).alias("place")
+    failed, succeeded = (F.col("kind") == kind for kind in ("transform_failed", "transform_success"))
+    moments = (
+        events.where((F.col("service") == "transform-service") & F.col("event_ts").isNotNull() & (failed | succeeded))
+        .groupBy(place, "env", F.col("event_ts").alias("at"))
+        .agg(
+            F.count_if(failed).alias("failures"),
+            F.collect_set(F.when(failed, error_cause(F.col("line")))).alias("causes"),
+            F.max(F.when(succeeded, F.col("event_ts"))).alias("success"),
+        )
+        .withColumn("day", F.to_date("at"))
+    )
+    since = with_running_max(moments, ["place"], "day", ["at"], "success", "last_success", current=False)
+    outages = cut_lineage(
+        since.groupBy("place", "env", "last_success")
+        .agg(
+            F.min(F.when(F.col("failures") > 0, F.col("at"))).alias("failed_from"),
+            F.min("success").alias("recovered_at"),
+            F.sum("failures").alias("failures"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("causes")))).alias("causes"),
+        )
+        .where("failures > 0")
+        .drop("last_success")
+    )
+    served = traces.where((F.col("status") == 200) & F.col("path").isin(KPI_PATHS) & F.col("start_ts").isNotNull())
+    timeline = (
+        served.select(place, F.col("start_ts").alias("at"), F.lit(None).cast("timestamp_ntz").alias("started"), F.lit(1).alias("reads"))
+        .unionAll(outages.select("place", "failed_from", "failed_from", F.lit(0)))
+        .withColumn("day", F.to_date("at"))
+    )
+    # A read at the very start of an outage belongs to it, so outages (no reads) come first.
+    latest = with_running_max(timeline, ["place"], "day", ["at", "reads"], "started", "failed_from").where("reads > 0")
+    old = latest.join(outages.select("place", "failed_from", "recovered_at"), ["place", "failed_from"])
+    old = old.where(F.col("recovered_at").isNull() | (F.col("at") < F.col("recovered_at"))).groupBy("place", "failed_from").agg(F.count(F.lit(1)).alias("old_reads"))
+    return outages.join(old, ["place", "failed_from"], "left").select(
+        "env", "failed_from", "recovered_at", "failures", "causes", F.coalesce("old_reads", F.lit(0)).cast("long").alias("old_reads")
+    )
+
+
 def correlation_fanout(traces: DataFrame) -> DataFrame:
     """Correlation ids carried by two or more requests, with their spread."""
     return (

@@ -31,6 +31,11 @@ def airport_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long to wait before a day's on-time figures can be trusted."""
+    return history.settling_time(airport_kpi_history(spark, data_dir))
+
+
 def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a flight is missing between days it flew, and how many the waiting uploads deliver."""
     job, before = history_with_uploads(spark, data_dir)

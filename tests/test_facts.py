@@ -197,3 +197,23 @@ def test_bootstrap_then_run_and_step_log(spark, data_dir):
     assert steps["kpi_on_time_by_airport_day"]["rows"] == job.airport_kpi().count()
     full = flights.published_build(spark, folder)
     assert job.facts().exceptAll(full.facts()).count() == 0 and full.facts().exceptAll(job.facts()).count() == 0
+
+
+def test_an_upload_with_the_id_of_a_staged_load_is_applied(spark, data_dir):
+    """The two made-up flights below stand in a staged load and an upload that are both number 5."""
+    import datetime as dt
+
+    from punctual.plans import ingest
+    from punctual.schemas import STAGED_SCHEMA
+    from punctual.sources.uploads import UPLOAD_FILES_SCHEMA, UPLOAD_LINES_SCHEMA
+
+    time = dt.datetime(2026, 7, 1, 8)
+    row = dict(row_id=1, load_id=5, flight_date=time.date(), airline="XA", flight_num="1", origin="AAA", destination="BBB", created_at=time)
+    staged = spark.createDataFrame([tuple(row.get(f.name) for f in STAGED_SCHEMA)], STAGED_SCHEMA)
+    files = spark.createDataFrame([(5, "a.csv", time + dt.timedelta(days=1), None, "10.0.0.1")], UPLOAD_FILES_SCHEMA)
+    times = ",".join(["2026-07-02 10:00:00"] * 4)
+    lines = spark.createDataFrame([(5, 0, "header"), (5, 1 << 25, f"2026-07-02,XA,2,AAA,BBB,{times},T1")], UPLOAD_LINES_SCHEMA)
+    job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "same-id")))
+    job.run(staged)
+    job.run(ingest.upload_loads(files, lines))
+    assert {r["flight_num"] for r in job.facts().collect()} == {"1", "2"}

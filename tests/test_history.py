@@ -173,3 +173,22 @@ def test_route_kpi_from_uploads_covers_uploaded_days(spark, folder, facts_with_u
     expected = route_day_kpi(facts_with_uploads)
     got = ingest.route_day_kpi_from_uploads(spark, folder)
     assert _same(got, expected.select(*got.columns))
+
+
+def test_settling_time_equals_asking_for_each_day(spark, folder):
+    values = history.airport_kpi_history(spark, folder).collect()
+    days = {}
+    for r in values:
+        days.setdefault((r["flight_date"], r["airport"]), []).append(r)
+    got = operators.settling_time(history.airport_kpi_history(spark, folder)).orderBy("wait_days").collect()
+    for wait, row in enumerate(got):
+        settled, gaps = 0, []
+        for (day, _), own in days.items():
+            moment = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=wait + 1)
+            held = [r for r in own if r["valid_from"] < moment and (r["valid_to"] is None or r["valid_to"] >= moment)]
+            final = next(r for r in own if r["valid_to"] is None)
+            settled += held == [final]
+            gaps += [abs(float(r["on_time_pct"] - final["on_time_pct"])) for r in held]
+        assert (row["wait_days"], row["airport_days"], row["no_value"], row["settled"]) == (wait, len(days), len(days) - len(gaps), settled)
+        assert row["avg_gap"] == (pytest.approx(sum(gaps) / len(gaps), abs=1e-9) if gaps else None)
+        assert (settled == len(days)) == (wait == len(got) - 1)

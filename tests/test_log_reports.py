@@ -5,11 +5,13 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import json
+import random
 import re
 
 import numpy as np
 import pytest
 
+from punctual.operators import requests
 from punctual.plans import logs as log_jobs
 
 
@@ -228,3 +230,53 @@ def test_step_log_against_service_logs(spark, parsed):
         expected[k] = (len(stored), len(logged), *rows, *ms, verdict)
     got = {tuple(r)[:3]: tuple(r)[3:] for r in log_jobs.step_log_vs_service_logs(spark, folder).collect()}
     assert got == expected
+
+
+def outages_by_walking(events, reads):
+    """Goes through ``(env, time, kind, error)`` in order, failures first at equal times, and assigns the ``(env, time)`` of reads."""
+    open_, outages = {}, []
+    for at, success, _, env, error in sorted((at, kind == "transform_success", i, env, error) for i, (env, at, kind, error) in enumerate(events)):
+        if success:
+            if env in open_:
+                open_.pop(env)["recovered_at"] = at
+            continue
+        if env not in open_:
+            open_[env] = dict(env=env, failed_from=at, recovered_at=None, failures=0, causes=set(), old_reads=0)
+            outages.append(open_[env])
+        open_[env]["failures"] += 1
+        open_[env]["causes"] |= set([x for x in (error or "").split("\n") if x.strip() and not x[0].isspace() and not x.startswith("Traceback")][:1])
+    for env, at in reads:
+        for o in outages:
+            o["old_reads"] += o["env"] == env and o["failed_from"] <= at and (o["recovered_at"] is None or at < o["recovered_at"])
+    return sorted((o | {"causes": sorted(o["causes"], key=str.encode)} for o in outages), key=lambda o: (str(o["env"]), o["failed_from"]))
+
+
+def found_outages(rows):
+    return sorted((r.asDict() for r in rows.collect()), key=lambda o: (str(o["env"]), o["failed_from"]))
+
+
+def test_outages_equal_a_walk_through_the_log(spark, parsed):
+    folder, _, _, events = parsed
+    runs = [
+        (e["env"], e["event_ts"], e["kind"], json.loads(e["line"]).get("error")) for e in events
+        if e["service"] == "transform-service" and e["event_ts"] and e["kind"] in ("transform_failed", "transform_success")
+    ]
+    traces = log_jobs._traces(spark, folder).where("status = 200 AND path IN ('/kpis/delay-by-route', '/kpis/on-time-by-airport')")
+    expected = outages_by_walking(runs, [(r["env"], r["start_ts"]) for r in traces.collect()])
+    assert found_outages(log_jobs.transform_outages(spark, folder)) == expected != []
+
+
+def test_outages_of_made_up_runs(spark):
+    draw = random.Random(3)
+    start = dt.datetime(2026, 5, 30, 20)
+    time = lambda: start + dt.timedelta(hours=draw.randrange(60))
+    errors = ["Traceback (most recent call last):\n  File x\nKeyError: a", "TimeoutError\n", None, "\n\n  x\nÄ: late"]
+    runs = [(draw.choice(["prod", "test", None, ""]), time(), draw.choice(["transform_failed", "transform_success"]), draw.choice(errors)) for _ in range(120)]
+    reads = [(draw.choice(["prod", "test", None, ""]), time()) for _ in range(200)]
+    events = spark.createDataFrame(
+        [("transform-service", env, at, kind, json.dumps({"error": error} if error else {})) for env, at, kind, error in runs],
+        "service string, env string, event_ts timestamp_ntz, kind string, line string",
+    )
+    traces = spark.createDataFrame([(env, at, 200, "/kpis/delay-by-route") for env, at in reads] + [("prod", start, 500, "/kpis/delay-by-route")], "env string, start_ts timestamp_ntz, status int, path string")
+    expected = outages_by_walking(runs, reads)
+    assert found_outages(requests.transform_outages(traces, events)) == expected and len(expected) > 10
