@@ -34,15 +34,11 @@ def upload_record_stream(spark: SparkSession, records_dir: str, files_per_batch:
     )
 
 
-def lines_from_files(spark: SparkSession, inbox_glob: str, id_pattern: str) -> DataFrame:
-    """Lines of the inbox files as (upload_id, line_no, line); the id comes from the file path."""
-    files = spark.read.text(inbox_glob, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), id_pattern, 1).cast("long").alias("upload_id"),
-        F.col("value").alias("text"),
-    )
-    return files.where(F.col("text") != "").select(
-        "upload_id",
-        F.posexplode(F.split(F.regexp_replace("text", r"\n$", ""), "\n", -1)).alias("line_no", "line"),
+def lines_of_uploads(uploaded: DataFrame, inbox_dir: str) -> DataFrame:
+    """Lines of the given uploads' files as (upload_id, line_no, line); reads their folders ``upload_id=N`` alone."""
+    folders = [f"{inbox_dir}/upload_id={r['upload_id']}" for r in uploaded.select("upload_id").distinct().collect()]
+    return uploads.read_csv_lines(uploaded.sparkSession, *folders).select(
+        F.regexp_extract("file_path", "/upload_id=([0-9]+)/", 1).cast("long").alias("upload_id"), "line_no", "line"
     )
 
 
