@@ -29,6 +29,9 @@ from punctual.llm.tables import stored
 #: Vectors of an index block and queries compared with it at once; they bound a task's memory.
 BLOCK_ROWS = 1 << 15
 QUERY_ROWS = 64
+#: Query blocks that pass one copy of an index block, which bounds a task's time, and most tasks of a search.
+QUERY_BLOCKS = 1 << 10
+TASKS = 1 << 14
 SCALE = 1024
 K = 10
 
@@ -151,11 +154,15 @@ def select_top(score: list[np.ndarray], open_rows: np.ndarray, k: int) -> tuple[
     return sure, tied
 
 
-def best_rows(queries: np.ndarray, components: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query numbers, rows and exact scores of each query's ``k`` best rows; ``own`` is the row a query must not find, or -1."""
-    width = max(queries.shape[1], components.shape[1])
-    queries, components = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (queries, components))
-    planes, _ = slices(components)
+def best_rows(
+    queries: np.ndarray, components: np.ndarray, planes: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query numbers, rows and exact scores of each query's ``k`` best rows of ``components``, whose slices are ``planes``.
+
+    ``own`` is the row a query must not find, or -1.
+    """
+    width = components.shape[1]
+    queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
     rows = planes.shape[2] * 64
     open_rows = np.arange(rows) < len(components)
     open_rows = np.repeat(open_rows[None], len(queries), axis=0)
@@ -190,24 +197,33 @@ def query_blocks(index: DataFrame) -> DataFrame:
 def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     """``(query, rank, id, score)``: the ``k`` highest inner products of each query row of ``vectors(id, vector)`` with all other rows.
 
-    Small blocks of queries meet every block of the index, each meeting in a group
-    of its own, so a task holds one pair of blocks at a time. A meeting gives at
-    most ``k`` rows a query, and the best of all meetings are kept.
+    Each block of the index is sliced once and all queries stream past it, in small
+    blocks; beyond ``QUERY_BLOCKS`` of those another task gets a copy of the index block. A
+    meeting gives at most ``k`` rows a query, and the best of all meetings are kept.
     """
     index = build_blocks(vectors.select("id", F.coalesce(is_query, F.lit(False)).alias("asked"), "vector"))
     asked = stored(query_blocks(index).withColumn("team", F.monotonically_increasing_id()), "queries")
-    meetings = index.select("block", "ids", "components").join(asked)
+    waves = max(-(-asked.count() // QUERY_BLOCKS), 1)
+    held = index.select("block", F.explode(F.sequence(F.lit(0), F.lit(waves - 1))).alias("wave"), "ids", "components")
+    sent = index.select("block").join(asked.withColumn("wave", F.pmod(F.xxhash64("team"), F.lit(waves)).cast("int")))
+    # Four tasks for each copy keep two copies from often sharing one.
+    tasks = min(max(4 * waves * index.count(), 1), TASKS)
+    meetings = held.unionByName(sent, allowMissingColumns=True).repartition(tasks, "block", "wave")
     schema = "home long, place long, query long, id long, score long"
 
-    def meet(pair: pa.Table) -> pa.Table:
-        cell = pair.to_pylist()[0]
-        ids, places = cell["ids"], np.array(cell["places"])
-        ranks = np.array([np.iinfo(np.int64).max if i is None else i for i in ids])
-        own = places if cell["home"] == cell["block"] else np.full(len(places), -1)
-        query, found, score = best_rows(_unpack(cell["asked_components"]), _unpack(cell["components"]), ranks, own, k)
-        rows = [(cell["home"], int(places[q]), cell["queries"][q], ids[r], int(s)) for q, r, s in zip(query, found, score)]
-        return pa.Table.from_batches([_rows(rows, schema)])
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            if cell["team"] is None:
+                ids, components = cell["ids"], _unpack(cell["components"])
+                ranks = np.array([np.iinfo(np.int64).max if i is None else i for i in ids])
+                planes, _ = slices(components)
+                continue
+            places = np.array(cell["places"])
+            own = places if cell["home"] == cell["block"] else np.full(len(places), -1)
+            query, found, score = best_rows(_unpack(cell["asked_components"]), components, planes, ranks, own, k)
+            rows = [(cell["home"], int(places[q]), cell["queries"][q], ids[r], int(s)) for q, r, s in zip(query, found, score)]
+            yield _rows(rows, schema)
 
     best = Window.partitionBy("home", "place").orderBy(F.desc("score"), F.asc_nulls_last("id"))
-    ranked = meetings.groupBy("block", "team").applyInArrow(meet, schema).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("query", "rank", "id", "score")
+    found = meetings.sortWithinPartitions("block", "wave", F.asc_nulls_first("team")).mapInArrow(meet, schema)
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "rank", "id", "score")
