@@ -4,7 +4,7 @@ Models use Spark ML pipelines (distributed training over the fact table):
 categorical route and carrier are indexed and one-hot encoded, the scheduled
 hour and the weekday become numeric features. Each job reports held-out
 metrics next to a naive baseline, so a reader can tell whether the model
-learns anything.
+learns anything. Without legs to learn from, the metrics are NULL.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from punctual.functions.delays import delay_or_zero, rounded_ratio, route_label
 from punctual.schemas import ON_TIME_MINUTES
+from punctual.session import cut_lineage
 
 CATEGORICAL = ["route", "airline"]
 NUMERIC = ["sched_hour", "weekday", "day_of_year"]
@@ -51,17 +52,22 @@ def _features_pipeline(estimator) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, estimator])
 
 
+def _predictions(estimator, train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` with a ``prediction`` of the model fitted to ``train``, NULL if that has no rows."""
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(None).cast("double"))
+    return _features_pipeline(estimator).fit(train).transform(test)
+
+
 def departure_delay_regression(facts: DataFrame) -> DataFrame:
     """Train a linear model of delay minutes; report held-out error against the mean."""
-    data = leg_features(facts)
+    data = cut_lineage(leg_features(facts))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    model = _features_pipeline(
-        LinearRegression(featuresCol="features", labelCol="delay", regParam=0.1, elasticNetParam=0.0)
-    ).fit(train)
+    estimator = LinearRegression(featuresCol="features", labelCol="delay", regParam=0.1, elasticNetParam=0.0)
     mean_delay = train.agg(F.avg("delay")).first()[0]
-    scored = model.transform(test)
+    scored = _predictions(estimator, train, test)
     err = F.col("prediction") - F.col("delay")
-    base = F.lit(mean_delay) - F.col("delay")
+    base = F.lit(mean_delay).cast("double") - F.col("delay")
     return scored.agg(
         F.lit("linear_regression").alias("model"),
         F.count(F.lit(1)).alias("test_rows"),
@@ -74,18 +80,16 @@ def departure_delay_regression(facts: DataFrame) -> DataFrame:
 
 def on_time_classifier(facts: DataFrame) -> DataFrame:
     """Train a logistic model of on-time departure; report held-out accuracy and AUC proxy."""
-    data = leg_features(facts)
+    data = cut_lineage(leg_features(facts))
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    model = _features_pipeline(
-        LogisticRegression(featuresCol="features", labelCol="on_time", regParam=0.01)
-    ).fit(train)
-    majority = 1.0 if (train.agg(F.avg("on_time")).first()[0] or 0) >= 0.5 else 0.0
-    scored = model.transform(test)
+    share = train.agg(F.avg("on_time")).first()[0]
+    majority = None if share is None else float(share >= 0.5)
+    scored = _predictions(LogisticRegression(featuresCol="features", labelCol="on_time", regParam=0.01), train, test)
     return scored.agg(
         F.lit("logistic_regression").alias("model"),
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col("prediction") == F.col("on_time")).cast("double")).alias("accuracy"),
-        F.avg((F.lit(majority) == F.col("on_time")).cast("double")).alias("baseline_accuracy"),
+        F.avg((F.lit(majority).cast("double") == F.col("on_time")).cast("double")).alias("baseline_accuracy"),
         (F.sum(F.col("prediction") * F.col("on_time")) / F.greatest(F.sum("prediction"), F.lit(1.0))).alias("precision"),
         (F.sum(F.col("prediction") * F.col("on_time")) / F.greatest(F.sum("on_time"), F.lit(1.0))).alias("recall"),
     )

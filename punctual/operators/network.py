@@ -96,10 +96,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     added with a window over the per-airport rows (one row per airport). The
     previous ranks are read once per round, so the plan grows linearly until
     it is checkpointed. Iterates until the L1 change over a block of rounds
-    falls below ``tol``.
+    falls below ``tol``. Without edges there are no ranks.
     """
     nodes = cut_lineage(airports(edges))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("airport", F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("rank_pos"))
     out = edges.groupBy("src").agg(F.sum("legs").alias("out_legs"))
     weights = edges.join(out, "src").select("src", "dst", (F.col("legs") / F.col("out_legs")).alias("w"))
     dangling = nodes.join(out.select(F.col("src").alias("airport")), "airport", "left_anti").select(

@@ -377,12 +377,12 @@ def route_network_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame
 
 def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped into connected parts of the undirected route network."""
-    return network.connected_components(network.route_edges(final_facts(spark, data_dir)))
+    return network.connected_components(cut_lineage(network.route_edges(final_facts(spark, data_dir))))
 
 
 def airport_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of airports over the leg-weighted route network."""
-    return network.pagerank(network.route_edges(final_facts(spark, data_dir)))
+    return network.pagerank(cut_lineage(network.route_edges(final_facts(spark, data_dir))))
 
 
 # --- models and monitoring ----------------------------------------------------------------------

@@ -4,18 +4,21 @@ Each micro-batch adds its request lines to the sink. A window is emitted once th
 stream has passed its end by an allowance; when later lines fall into it, it is
 emitted again with values over all its lines. A line collected twice (same service
 and text) counts once, however far apart the copies arrive. The newest row of a
-window holds.
+window holds. Lines are filed by the hour in which their window starts, and a batch
+reads only the hours whose windows it touches or makes due.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctual.operators.requests import request_windows
 from punctual.sources.logs import SERVICE_LOGS_SCHEMA, parse_log_lines
-from punctual.streaming.sink import all_rows, latest_rows, write_batch
+from punctual.streaming.sink import advance_clock, all_rows, clock_at, file_rows, filed_rows, latest_rows, write_batch
 
 
 def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -24,39 +27,55 @@ def log_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
-def _emit(spark: SparkSession, sink_dir: str, batch_id: int, allowance: str, minutes: int, closing: bool = False) -> None:
-    """Write the windows that became due with this batch, or were due and got lines from it; all open ones when closing."""
-    lines = all_rows(spark, f"{sink_dir}/lines").where(F.col("batch_id") <= batch_id)
-    clock, before = lines.agg(F.max("event_ts"), F.max(F.when(F.col("batch_id") < batch_id, F.col("event_ts")))).first()
-    start = F.window("event_ts", f"{minutes} minutes")["start"]
-    due = F.col("start") + F.expr(f"interval {minutes} minutes") + F.expr(f"interval {allowance}")
-    passed = lambda moment: F.coalesce(due <= F.lit(moment).cast("timestamp_ntz"), F.lit(False))
-    windows = lines.groupBy(start.alias("start")).agg(F.max("batch_id").alias("last"))
-    news = ~passed(clock) if closing else passed(clock) & ((F.col("last") == batch_id) | ~passed(before))
-    chosen = lines.withColumn("start", start).join(windows.where(news).select("start"), "start", "left_semi")
-    counted = request_windows(chosen.dropDuplicates(["service", "digest"]), minutes)
-    write_batch(counted, f"{sink_dir}/windows", batch_id + closing)
+LINES = "kind string, service string, path string, event_ts timestamp_ntz, status int, duration_ms long, digest string"
+
+
+def _window_start(minutes: int) -> Column:
+    return F.window("event_ts", f"{minutes} minutes")["start"]
+
+
+def _emit(spark: SparkSession, sink_dir: str, batch_id: int, wanted: Column, chosen: Column, minutes: int, part: int) -> None:
+    """Write the ``chosen`` windows (by ``start`` and the ``last`` batch that added to them) of the ``wanted`` hours."""
+    lines = filed_rows(spark, f"{sink_dir}/lines", LINES, batch_id, wanted).withColumn("start", _window_start(minutes))
+    windows = lines.groupBy("start").agg(F.max("batch_id").alias("last")).where(chosen)
+    counted = lines.join(windows.select("start"), "start", "left_semi").dropDuplicates(["service", "digest"])
+    write_batch(request_windows(counted, minutes), f"{sink_dir}/windows", part)
+
+
+def _last_due(clock: datetime | None, allowance: int, minutes: int) -> datetime:
+    """The latest start of a window that the stream has passed by the allowance."""
+    return datetime(1, 1, 1) if clock is None else clock - timedelta(minutes=minutes + allowance)
+
+
+def _hour(moment: datetime) -> str:
+    return moment.isoformat()[:13]
 
 
-def start_request_windows(logs: DataFrame, sink_dir: str, checkpoint_dir: str, allowance: str = "10 minutes",
+def start_request_windows(logs: DataFrame, sink_dir: str, checkpoint_dir: str, allowance: int = 10,
                           minutes: int = 5, available_now: bool = True) -> StreamingQuery:
+    """Write windows of ``minutes`` to ``sink_dir/windows`` once the stream is ``allowance`` minutes past their end."""
     ends = parse_log_lines(logs).where(F.col("kind") == "request_end")
     kept = ends.select("kind", "service", "path", "event_ts", "status", "duration_ms", F.md5("line").alias("digest"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{sink_dir}/lines", batch_id)
-        _emit(batch.sparkSession, sink_dir, batch_id, allowance, minutes)
+        hour = F.translate(F.substring(_window_start(minutes).cast("string"), 1, 13), " ", "T")
+        hours = file_rows(batch, f"{sink_dir}/lines", batch_id, hour)
+        clock, before = advance_clock(batch.select("event_ts"), f"{sink_dir}/clock", batch_id)
+        due, due_before = _last_due(clock, allowance, minutes), _last_due(before, allowance, minutes)
+        wanted = F.col("period").isin(hours) | F.col("period").between(_hour(due_before), _hour(due))
+        chosen = (F.col("start") <= F.lit(due)) & ((F.col("last") == batch_id) | (F.col("start") > F.lit(due_before)))
+        _emit(batch.sparkSession, sink_dir, batch_id, wanted, chosen, minutes, batch_id)
 
     writer = kept.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def close_windows(spark: SparkSession, sink_dir: str, allowance: str = "10 minutes", minutes: int = 5) -> None:
+def close_windows(spark: SparkSession, sink_dir: str, allowance: int = 10, minutes: int = 5) -> None:
     """Emit the windows still open when a stream has ended for good."""
-    last = all_rows(spark, f"{sink_dir}/lines").agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        _emit(spark, sink_dir, last, allowance, minutes, closing=True)
+    last = all_rows(spark, f"{sink_dir}/clock").agg(F.max("batch_id")).first()[0]
+    due = _last_due(clock_at(spark, f"{sink_dir}/clock", last), allowance, minutes)
+    _emit(spark, sink_dir, last, F.col("period") >= _hour(due), F.col("start") > F.lit(due), minutes, last + 1)
 
 
 def latest_windows(spark: SparkSession, sink_dir: str) -> DataFrame:

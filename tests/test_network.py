@@ -59,3 +59,7 @@ def test_pagerank_matches_dense_solution(spark):
         assert abs(got[name][0] - r[idx[name]]) < 1e-9
     order = sorted(nodes, key=lambda x: (-r[idx[x]], x))
     assert [got[x][1] for x in order] == list(range(1, n + 1))
+
+
+def test_no_ranks_without_edges(spark):
+    assert network.pagerank(_edges(spark).limit(0)).collect() == []

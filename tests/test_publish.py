@@ -11,8 +11,9 @@ from punctual.plans.flights import staged_raw
 from punctual.plans.transform import TransformJob
 from punctual.schemas import STAGED_SCHEMA
 from punctual.session import new_work_dir
+from punctual.sources.logs import SERVICE_LOGS_SCHEMA
 from punctual.sources.tables import VersionedStore
-from punctual.streaming import cutoff, loads, sink
+from punctual.streaming import cutoff, loads, requests, sink
 
 
 def same(a, b) -> bool:
@@ -52,15 +53,45 @@ def test_second_run_writes_and_reads_only_the_dates_it_touches(spark, data_dir):
         assert same(getattr(job, table)(), getattr(whole, table)())
 
 
-def test_row_months_late_keeps_the_legs(spark, tmp_path):
-    def row(i: int, staged: dt.datetime) -> tuple:
-        values = {"row_id": i, "load_id": i, "flight_date": dt.date(2026, 1, 5), "airline": "AA", "flight_num": "1", "origin": "X", "destination": "Y", "created_at": staged}
-        return tuple(values.get(name) for name in STAGED_SCHEMA.fieldNames())
+def staged_leg(i: int, staged: dt.datetime, day: dt.date = dt.date(2026, 1, 5)) -> tuple:
+    """A made-up staged row."""
+    values = {"row_id": i, "load_id": i, "flight_date": day, "airline": "AA", "flight_num": "1", "origin": "X", "destination": "Y", "created_at": staged}
+    return tuple(values.get(name) for name in STAGED_SCHEMA.fieldNames())
+
 
+def test_row_months_late_keeps_the_legs(spark, tmp_path):
     out, landing = str(tmp_path / "out"), str(tmp_path / "landing")
     for i, staged in enumerate([dt.datetime(2026, 1, 5, 9), dt.datetime(2026, 3, 4), dt.datetime(2026, 6, 1)]):
-        spark.createDataFrame([row(i, staged)], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        spark.createDataFrame([staged_leg(i, staged)], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         stream = loads.staged_load_stream(spark, landing)
         cutoff.start_cutoff_counts(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
         latest = sink.latest_rows(spark, f"{out}/counts", ["flight_date", "route"]).first()
         assert (latest["legs"], latest["late_rows_dropped"], latest["final"]) == (1, i, i > 0)
+
+
+def test_streams_open_only_the_periods_they_restate(spark, tmp_path):
+    # Made-up input; once read, the first day's stored rows are spoilt, so opening them again would fail.
+    def spoil(folder: str) -> None:
+        files = list(tmp_path.glob(f"{folder}/batch_id=*/*.parquet"))
+        assert files
+        for file in files:
+            file.write_bytes(b"spoilt")
+
+    days = [dt.date(2026, 1, 5), dt.date(2026, 1, 9), dt.date(2026, 1, 30)]
+    for i, day in enumerate(days):
+        moment = dt.datetime.combine(day, dt.time(9))
+        spark.createDataFrame([staged_leg(i, moment, day)], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "legs"))
+        line = f'{{"@timestamp": "{day}T09:00:00.000Z", "message": "request_end status=200 durationMs={i}", "path": "/kpi"}}'
+        spark.createDataFrame([(i, moment, "kpi-api", line)], SERVICE_LOGS_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "logs"))
+        legs = loads.staged_load_stream(spark, str(tmp_path / "legs"))
+        cutoff.start_cutoff_counts(legs, str(tmp_path / "counts"), str(tmp_path / "a")).awaitTermination()
+        logs = requests.log_line_stream(spark, str(tmp_path / "logs"))
+        requests.start_request_windows(logs, str(tmp_path / "latency"), str(tmp_path / "b")).awaitTermination()
+        if i == 1:
+            spoil("counts/rows/period=2026-01-05")
+            spoil("latency/lines/period=2026-01-05T09")
+    requests.close_windows(spark, str(tmp_path / "latency"))
+    counts = sink.latest_rows(spark, str(tmp_path / "counts/counts"), ["flight_date", "route"]).collect()
+    assert {(r["flight_date"], r["legs"], r["final"]) for r in counts} == {(day, 1, day != days[-1]) for day in days}
+    windows = requests.latest_windows(spark, str(tmp_path / "latency")).collect()
+    assert {(r["window_start"].date(), r["requests"], r["max_ms"]) for r in windows} == {(day, 1, i) for i, day in enumerate(days)}
