@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from punctual.llm.licences import PHRASES, TEMPLATES, LicenceAutomaton, scan_licences
+from punctual.llm.licences import PHRASES, TEMPLATES, LicenceAutomaton, scan_licences, whole_licences
 
 
 def longest_matches(texts: list[list[str]], words: list[str]) -> list[int]:
@@ -45,3 +45,21 @@ def test_phrases_and_spans(documents):
     assert [(s["first"], s["label"]) for s in got[3]["spans"]] == [(0, "mit-notice")]
     assert not got[4]["spans"] and not got[7]["spans"]
     assert scan_licences(docs).count() == 9 and scan_licences(docs.limit(0)).count() == 0
+
+
+def test_whole_licences_with_changes(documents):
+    # Licence texts in which the test swaps words and leaves a sentence out.
+    rng = random.Random(4)
+    licences = whole_licences()
+    changed = {}
+    for i, text in enumerate(licences.values()):
+        words = text.split()
+        for at in rng.sample(range(len(words)), len(words) // 100):
+            words[at] = "changed"
+        del words[len(words) // 2 : len(words) * 52 // 100]
+        changed[i] = "Some words before. " + " ".join(words) + " And some after."
+    quoted = " ".join(licences["gpl-2.0"].split()[500:560])
+    rows = [*changed.items(), (100, quoted), (101, f"{changed[0]} {changed[1]}")]
+    got = {r["doc_id"]: {s["label"] for s in r["spans"] if s["label"] in licences and s["end"] - s["first"] > 100} for r in scan_licences(documents(rows)).collect()}
+    assert [got[i] for i in changed] == [{label} for label in licences]
+    assert got[100] == set() and got[101] == set(list(licences)[:2])
