@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctual.llm.components import connected_components
-from punctual.llm.tables import free_name, stored, with_row_key
+from punctual.llm.tables import free_name, join_groups, stored, with_row_key
 from punctual.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -143,13 +143,14 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
 
 
 def fingerprint_groups(prints: DataFrame) -> DataFrame:
-    """Group of every fingerprint: ``(fingerprint, component, component_id)``, the smallest fingerprint and ``doc_id`` in it."""
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    """Group of every fingerprint: ``(fingerprint, copies, component, component_id)``, with its rows, the smallest fingerprint and ``doc_id`` in it."""
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")))
     linked = connected_components(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint")
-    linked = cut_lineage(linked.join(distinct, "fingerprint"))
+    linked = cut_lineage(linked.join(distinct.drop("copies"), "fingerprint"))
     roots = linked.groupBy("component").agg(F.min("least").alias("root"))
     return distinct.join(linked.join(roots, "component").drop("least"), "fingerprint", "left").select(
         "fingerprint",
+        "copies",
         F.coalesce("component", "fingerprint").alias("component"),
         F.coalesce("root", "least").alias("component_id"),
     )
@@ -158,7 +159,8 @@ def fingerprint_groups(prints: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``."""
     prints = stored(with_fingerprint(docs.select("doc_id", "text")).drop("text"), "fingerprints")
-    return prints.join(fingerprint_groups(prints), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = cut_lineage(fingerprint_groups(prints).drop("component"))
+    return join_groups(prints, groups, "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -166,7 +168,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     key, mark = free_name(docs, "_row"), free_name(docs, "_fingerprint")
     rows = with_row_key(with_fingerprint(docs, mark), "documents", key)
     prints = rows.select("doc_id", F.col(mark).alias("fingerprint"), F.col(key).alias("row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row"))
-    kept = prints.join(fingerprint_groups(prints), "fingerprint").groupBy("component").agg(first.alias("first"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row")).alias("first")
+    # One row for each fingerprint meets its group, however many copies a text has.
+    kept = prints.groupBy("fingerprint").agg(first).join(fingerprint_groups(prints), "fingerprint")
+    kept = kept.groupBy("component").agg(F.min("first").alias("first"))
     # Hashing the small side saves sorting, and spilling, the texts.
     return rows.join(kept.select(F.col("first.row").alias(key)).hint("shuffle_hash"), key, "left_semi").select(*docs.columns)
