@@ -15,6 +15,7 @@ or added.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -152,12 +153,23 @@ def find_spans(text: str, tagger: Tagger | None) -> tuple[list[tuple[str, int, i
 SPANS = "array<struct<kind: string, first: int, end: int>>"
 
 
+def learn(docs: DataFrame) -> Tagger | None:
+    """A tagger trained on a bounded sample of texts. One task trains it; only its weights come back."""
+    telling = docs.where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"@|\+[0-9]|[0-9]\.[0-9]|[0-9]{4}"))
+    chosen = telling.select("text").distinct().orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
+
+    def fit(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(examples([text for batch in rows for text in batch.column("text").to_pylist()]))
+        if batches:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Tagger(1 + 2 * len(KINDS)).fit(batches))], pa.binary())], ["tagger"])
+
+    found = chosen.coalesce(1).mapInArrow(fit, "tagger binary").collect()
+    return pickle.loads(found[0]["tagger"]) if found else None
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, base, added)`` for every row of ``docs``: spans found by patterns, and by the tagger besides."""
-    telling = docs.where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"@|\+[0-9]|[0-9]\.[0-9]|[0-9]{4}"))
-    texts = telling.select("text").distinct().orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).toArrow().column("text").to_pylist()
-    batches = list(examples(texts))
-    tagger = docs.sparkSession.sparkContext.broadcast(Tagger(1 + 2 * len(KINDS)).fit(batches) if batches else None)
+    tagger = docs.sparkSession.sparkContext.broadcast(learn(docs))
     cell = pa.list_(pa.struct([("kind", pa.string()), ("first", pa.int32()), ("end", pa.int32())]))
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
