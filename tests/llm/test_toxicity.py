@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from punctual.llm.toxicity import THRESHOLD, WINDOW, drop_toxic, score_toxicity
+from punctual.llm.tokens import split_words
+from punctual.llm.toxicity import BUCKETS, THRESHOLD, WINDOW, drop_toxic, score_toxicity, subwords, window_scores, windows
 
 # Stand-ins for insults, made up for the test.
 BAD = ["grumblefax", "snorkwit", "blatherhog"]
@@ -27,6 +30,22 @@ def corpus(spark, documents):
     return documents(rows), labels
 
 
+def test_window_scores_equal_averages_word_by_word():
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["ka", "tomire", *BAD], k=n)) for n in (0, 1, WINDOW, WINDOW + 5)]
+    odds = np.random.default_rng(3).normal(size=BUCKETS)
+    words = split_words(pa.array(texts))
+    features = subwords(words.vocabulary)
+    worth = {w: np.mean(odds[features[1][features[0] == i]]) for i, w in enumerate(words.vocabulary.to_pylist())}
+    expected = []
+    for text in texts:
+        own = text.split()
+        cuts = [own[i : i + WINDOW] for i in range(max(len(own) - WINDOW, 0) + 1)]
+        expected += [np.mean([worth[w] for w in cut]) if cut else 0.0 for cut in cuts]
+    _, first, end = windows(words.offsets)
+    assert window_scores(words, first, end, features, odds) == pytest.approx(expected)
+
+
 def test_held_out_texts_and_misspellings(documents, corpus):
     docs, labels = corpus
     rows = score_toxicity(docs, docs.where("doc_id % 3 <> 1"), labels).where("doc_id % 3 = 1").collect()
