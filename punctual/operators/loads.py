@@ -26,7 +26,7 @@ from punctual.functions.delays import route_label
 from punctual.functions.text import any_over_limit
 from punctual.schemas import LEG_KEY
 from punctual.session import cut_lineage
-from punctual.sources.staged import load_sequence
+from punctual.sources.staged import in_apply_order
 
 
 def repeated_keys_per_load(rows: DataFrame) -> DataFrame:
@@ -43,6 +43,20 @@ def repeated_keys_per_load(rows: DataFrame) -> DataFrame:
     )
 
 
+def load_checks(rows: DataFrame) -> DataFrame:
+    """Per load when it came, its rows, leg keys held by several of them, and rows beyond a limit; copies of a row count once."""
+    per_row = rows.groupBy("load_id", *LEG_KEY, "row_id").agg(F.min("created_at").alias("at"), F.bool_or(any_over_limit()).alias("long"))
+    per_leg = per_row.groupBy("load_id", *LEG_KEY).agg(
+        F.min("at").alias("at"), F.count("row_id").alias("rows"), F.count_if(F.col("long") & F.col("row_id").isNotNull()).alias("long")
+    )
+    return per_leg.groupBy("load_id").agg(
+        F.min("at").alias("loaded_at"),
+        F.sum("rows").alias("rows"),
+        F.count_if(F.col("rows") > 1).cast("int").alias("repeated_keys"),
+        F.sum("long").cast("int").alias("too_long"),
+    )
+
+
 def route_pairs(rows: DataFrame) -> DataFrame:
     """Distinct (load, date, label, origin, destination) a load brings."""
     return (
@@ -122,25 +136,7 @@ def load_decisions(rows: DataFrame, prior_facts: DataFrame | None = None) -> Dat
     loaded_at, rows, repeated_keys, too_long, label_clash, accepted.
     """
     spark = rows.sparkSession
-    seq = load_sequence(rows)
-    sizes = rows.groupBy("load_id").agg(F.count_distinct("row_id").alias("rows"))
-    too_long = (
-        rows.where(any_over_limit())
-        .groupBy("load_id")
-        .agg(F.count_distinct("row_id").cast("int").alias("too_long"))
-    )
-    repeated = (
-        repeated_keys_per_load(rows)
-        .groupBy("load_id")
-        .agg(F.count(F.lit(1)).cast("int").alias("repeated_keys"))
-    )
-    base = (
-        seq.join(sizes, "load_id")
-        .join(repeated, "load_id", "left")
-        .join(too_long, "load_id", "left")
-        .fillna(0, ["repeated_keys", "too_long"])
-        .withColumn("base_ok", (F.col("repeated_keys") == 0) & (F.col("too_long") == 0))
-    )
+    base = in_apply_order(load_checks(rows)).withColumn("base_ok", (F.col("repeated_keys") == 0) & (F.col("too_long") == 0))
     base = cut_lineage(base)
 
     pairs = route_pairs(rows).join(base.select("load_id", "seq", "base_ok"), "load_id")

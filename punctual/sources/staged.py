@@ -7,7 +7,7 @@ its earliest ``created_at`` (ties by ``load_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctual.schemas import STAGED_COLUMNS, STAGED_SCHEMA
@@ -44,8 +44,10 @@ def load_sequence(staged: DataFrame) -> DataFrame:
     per batch, so the global ordering runs over a table that is orders of
     magnitude smaller than the staged rows.
     """
-    from pyspark.sql import Window
+    return in_apply_order(staged.groupBy("load_id").agg(F.min("created_at").alias("loaded_at")))
 
-    per_load = staged.groupBy("load_id").agg(F.min("created_at").alias("loaded_at"))
+
+def in_apply_order(loads: DataFrame) -> DataFrame:
+    """``loads(load_id, loaded_at, ...)`` with their number ``seq``."""
     order = Window.orderBy("loaded_at", "load_id")
-    return per_load.withColumn("seq", F.row_number().over(order).cast("int"))
+    return loads.withColumn("seq", F.row_number().over(order).cast("int"))
