@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.operators.running import with_running_max
@@ -131,31 +131,23 @@ KPI_PATHS = ["/kpis/delay-by-route", "/kpis/on-time-by-airport"]
 def kpi_staleness(traces: DataFrame, events: DataFrame) -> DataFrame:
     """Per day and KPI endpoint, how old the tables were when successful requests read them.
 
-    The age is the time since the environment's last successful transform run.
-    Requests meet the runs of their own hour in a window; for earlier runs each
-    hour carries the last one before it, so no task holds an environment's whole
-    history of requests.
+    The age is the time since the environment's last successful transform run; a run
+    counts for reads of the same moment. Reads are followed minute by minute, and only
+    the last run is carried on, so no task holds an environment's whole history.
     """
-    hour = F.date_trunc("hour", "at").alias("hour")
+    place = F.coalesce(F.concat(F.lit("="), "env"), F.lit("")).alias("place")
     served = traces.where((F.col("status") == 200) & F.col("path").isin(KPI_PATHS)).select(
-        "env", F.col("start_ts").alias("at"), "path", F.lit(None).cast("timestamp_ntz").alias("run_ts")
+        place, F.col("start_ts").alias("at"), "path", F.lit(None).cast("timestamp_ntz").alias("run_ts"), F.lit(1).alias("reads")
     )
     runs = events.where((F.col("kind") == "transform_success") & F.col("env").isNotNull()).select(
-        "env", F.col("event_ts").alias("at"), F.lit(None).cast("string").alias("path"), F.col("event_ts").alias("run_ts")
-    )
-    timeline = served.unionByName(runs).select("*", hour)
-    earlier = Window.partitionBy("env").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy("env", "hour")
-        .agg(F.max("run_ts").alias("last_run"))
-        .select("env", "hour", F.max("last_run").over(earlier).alias("carried_ts"))
+        place, F.col("event_ts").alias("at"), F.lit(None).cast("string").alias("path"), F.col("event_ts").alias("run_ts"), F.lit(0).alias("reads")
     )
-    so_far = Window.partitionBy("env", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    age = F.timestamp_diff("MICROSECOND", F.coalesce("run_ts", "carried_ts"), F.col("at")) / 60_000_000
+    minute = F.coalesce(F.date_trunc("minute", "at").cast("string"), F.lit(""))
+    timeline = served.unionByName(runs).withColumn("minute", minute)
+    age = F.timestamp_diff("MICROSECOND", F.col("last_run"), F.col("at")) / 60_000_000
     return (
-        timeline.withColumn("run_ts", F.max("run_ts").over(so_far))
-        .where(F.col("path").isNotNull())
-        .join(carried, ["env", "hour"], "left")
+        with_running_max(timeline, ["place"], "minute", ["at", "reads"], "run_ts", "last_run")
+        .where("reads > 0")
         .groupBy(F.to_date("at").alias("day"), "path")
         .agg(
             F.count(F.lit(1)).alias("requests"),

@@ -10,6 +10,7 @@ reads only the hours whose windows it touches or makes due.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ def _window_start(minutes: int) -> Column:
     return F.window("event_ts", f"{minutes} minutes")["start"]
 
 
-def _emit(spark: SparkSession, sink_dir: str, batch_id: int, wanted: Column, chosen: Column, minutes: int, part: int) -> None:
+def _emit(spark: SparkSession, sink_dir: str, batch_id: int, wanted: Callable[[str], bool], chosen: Column, minutes: int, part: int) -> None:
     """Write the ``chosen`` windows (by ``start`` and the ``last`` batch that added to them) of the ``wanted`` hours."""
     lines = filed_rows(spark, f"{sink_dir}/lines", LINES, batch_id, wanted).withColumn("start", _window_start(minutes))
     windows = lines.groupBy("start").agg(F.max("batch_id").alias("last")).where(chosen)
@@ -59,10 +60,10 @@ def start_request_windows(logs: DataFrame, sink_dir: str, checkpoint_dir: str, a
 
     def add(batch: DataFrame, batch_id: int) -> None:
         hour = F.translate(F.substring(_window_start(minutes).cast("string"), 1, 13), " ", "T")
-        hours = file_rows(batch, f"{sink_dir}/lines", batch_id, hour)
+        hours = set(file_rows(batch, f"{sink_dir}/lines", batch_id, hour))
         clock, before = advance_clock(batch.select("event_ts"), f"{sink_dir}/clock", batch_id)
         due, due_before = _last_due(clock, allowance, minutes), _last_due(before, allowance, minutes)
-        wanted = F.col("period").isin(hours) | F.col("period").between(_hour(due_before), _hour(due))
+        wanted = lambda period: period in hours or _hour(due_before) <= period <= _hour(due)
         chosen = (F.col("start") <= F.lit(due)) & ((F.col("last") == batch_id) | (F.col("start") > F.lit(due_before)))
         _emit(batch.sparkSession, sink_dir, batch_id, wanted, chosen, minutes, batch_id)
 
@@ -75,7 +76,7 @@ def close_windows(spark: SparkSession, sink_dir: str, allowance: int = 10, minut
     """Emit the windows still open when a stream has ended for good."""
     last = all_rows(spark, f"{sink_dir}/clock").agg(F.max("batch_id")).first()[0]
     due = _last_due(clock_at(spark, f"{sink_dir}/clock", last), allowance, minutes)
-    _emit(spark, sink_dir, last, F.col("period") >= _hour(due), F.col("start") > F.lit(due), minutes, last + 1)
+    _emit(spark, sink_dir, last, lambda period: period >= _hour(due), F.col("start") > F.lit(due), minutes, last + 1)
 
 
 def latest_windows(spark: SparkSession, sink_dir: str) -> DataFrame:
