@@ -61,6 +61,14 @@ def test_counts_base_and_held_out_gain(documents, monkeypatch):
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_unseen_words_stay_unknown_among_many_others(documents):
+    rows = [(0, " ".join(f"seen{i}" for i in range(20_000))), (1, " ".join(f"new{i}" for i in range(20_000)))]
+    scores = {r["doc_id"]: r for r in score_texts(documents(rows), F.col("doc_id") == 1).collect()}
+    assert [scores[i]["n_known"] for i in (0, 1)] == [20_001, 1]
+    assert scores[0]["base_score"] == pytest.approx(20_001 * math.log10(2 / 40_003))
+    assert scores[1]["base_score"] == pytest.approx(20_000 * math.log10(1 / 40_003) + math.log10(2 / 40_003))
+
+
 def test_order_of_rare_words_counts(documents):
     """Made-up words that all end alike and are too many to be units of their own."""
     rng = random.Random(4)
