@@ -111,6 +111,28 @@ def test_mixing_gradient_equals_differences_and_steps_gain():
     assert mean(maxent.tune(chances, evidence, mixing)) > mean(mixing)
 
 
+def test_distinct_equals_unique():
+    rng = np.random.default_rng(5)
+    for bits, size in ((0, 0), (1, 1), (12, 5000), (40, 5000), (64, 5000)):
+        values = rng.integers(0, 1 << bits, size, dtype=np.uint64, endpoint=False) if bits < 64 else rng.integers(0, 2**64 - 1, size, dtype=np.uint64)
+        for got, expected in zip(maxent.distinct(values, bits), np.unique(values, return_inverse=True)):
+            assert np.array_equal(got, expected)
+
+
+def test_worth_of_counts_is_learned_from_all_training_texts(spark, documents, monkeypatch):
+    """Every training token is used once for it, also when the texts are encoded in many rows."""
+    used, tune = spark.sparkContext.accumulator(0), maxent.tune
+
+    def counted(chances, *rest):
+        used.add(len(chances))
+        return tune(chances, *rest)
+
+    monkeypatch.setattr(maxent, "tune", counted)
+    docs = documents([(i, f"a b c{i}") for i in range(90)]).repartition(30)
+    maxent.score_texts(docs, F.col("doc_id") < 10)
+    assert used.value == 80 * 4
+
+
 def test_score_equals_a_word_by_word_model(spark, documents, monkeypatch):
     """Without trained features every unit is equally likely, so the score can be worked out from counts by hand."""
     monkeypatch.setattr(maxent, "ROUNDS", 0)
