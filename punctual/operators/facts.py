@@ -8,7 +8,7 @@ accepted rows, so the whole staged history is folded in a single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes
@@ -25,15 +25,13 @@ def with_delays(legs: DataFrame) -> DataFrame:
 
 
 def latest_per_key(versions: DataFrame, order: str = "seq") -> DataFrame:
-    """For each leg key, the four timestamps of the version with the largest ``order``.
+    """For each leg key, the version with the largest ``order``, all columns kept.
 
-    ``max_by`` on fixed-width values keeps the aggregation a hash aggregate
-    with map-side combine, so a leg with many versions costs one buffer slot
-    per task, not a sort. A NULL timestamp of the winning version stays NULL.
+    Most legs have few versions, so hash tables of them would hold nearly every row
+    of a task. Sorting takes less memory and can spill.
     """
-    return versions.groupBy(*LEG_KEY).agg(
-        *[F.max_by(c, order).alias(c) for c in TIMESTAMPS]
-    )
+    later = F.lead(F.lit(True)).over(Window.partitionBy(*LEG_KEY).orderBy(order))
+    return versions.withColumn("outdated", later).where(F.col("outdated").isNull()).drop("outdated")
 
 
 def accepted_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -65,7 +63,5 @@ def upsert(facts: DataFrame, batch: DataFrame) -> DataFrame:
 
 def facts_with_source(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """The fact table with ``tail_num``, ``row_id`` and load order ``seq`` of the staged row that last wrote each leg."""
-    source = F.struct(*TIMESTAMPS, "tail_num", "row_id", "seq")
-    latest = accepted_rows(rows, decisions).groupBy(*LEG_KEY).agg(F.max_by(source, "seq").alias("last"))
-    legs = latest.select(*LEG_KEY, "last.*")
+    legs = latest_per_key(accepted_rows(rows, decisions).select(*LEG_KEY, *TIMESTAMPS, "tail_num", "row_id", "seq"))
     return legs.withColumn("dep_delay_min", dep_delay_minutes()).withColumn("arr_delay_min", arr_delay_minutes())

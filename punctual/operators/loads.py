@@ -19,13 +19,13 @@ load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions.delays import route_label
 from punctual.functions.text import any_over_limit
 from punctual.schemas import LEG_KEY
-from punctual.session import cut_lineage
+from punctual.session import cut_lineage, stored_table
 from punctual.sources.staged import in_apply_order
 
 
@@ -44,16 +44,23 @@ def repeated_keys_per_load(rows: DataFrame) -> DataFrame:
 
 
 def load_checks(rows: DataFrame) -> DataFrame:
-    """Per load when it came, its rows, leg keys held by several of them, and rows beyond a limit; copies of a row count once."""
-    per_row = rows.groupBy("load_id", *LEG_KEY, "row_id").agg(F.min("created_at").alias("at"), F.bool_or(any_over_limit()).alias("long"))
-    per_leg = per_row.groupBy("load_id", *LEG_KEY).agg(
-        F.min("at").alias("at"), F.count("row_id").alias("rows"), F.count_if(F.col("long") & F.col("row_id").isNotNull()).alias("long")
+    """Per load when it came, its rows, leg keys held by several of them, and rows beyond a limit; copies of a row count once.
+
+    Nearly every row has a leg of its own, so grouping by leg would hold all rows of
+    a task in hash tables. They are sorted by leg instead, which takes less memory
+    and can spill.
+    """
+    leg = Window.partitionBy("load_id", *LEG_KEY).orderBy(F.asc_nulls_last("row_id"), F.desc("long"))
+    sorted_rows = rows.select("load_id", *LEG_KEY, "row_id", "created_at", any_over_limit().alias("long")).select(
+        "load_id", "created_at", "long",
+        (F.col("row_id").isNotNull() & ~F.lag("row_id").over(leg).eqNullSafe(F.col("row_id"))).alias("first_copy"),
+        F.dense_rank().over(leg.orderBy(F.asc_nulls_last("row_id"))).alias("row_of_leg"),
     )
-    return per_leg.groupBy("load_id").agg(
-        F.min("at").alias("loaded_at"),
-        F.sum("rows").alias("rows"),
-        F.count_if(F.col("rows") > 1).cast("int").alias("repeated_keys"),
-        F.sum("long").cast("int").alias("too_long"),
+    return sorted_rows.groupBy("load_id").agg(
+        F.min("created_at").alias("loaded_at"),
+        F.count_if("first_copy").alias("rows"),
+        F.count_if(F.col("first_copy") & (F.col("row_of_leg") == 2)).cast("int").alias("repeated_keys"),
+        F.count_if(F.col("first_copy") & F.col("long")).cast("int").alias("too_long"),
     )
 
 
@@ -137,22 +144,29 @@ def load_decisions(rows: DataFrame, prior_facts: DataFrame | None = None) -> Dat
     """
     spark = rows.sparkSession
     base = in_apply_order(load_checks(rows)).withColumn("base_ok", (F.col("repeated_keys") == 0) & (F.col("too_long") == 0))
-    base = cut_lineage(base)
+    base = stored_table(base)
 
-    pairs = route_pairs(rows).join(base.select("load_id", "seq", "base_ok"), "load_id")
+    # Routes and days are few beside rows: contested groups are found first, and only their rows are told apart by load.
+    routes = rows.where(F.col("load_id").isNotNull()).select("flight_date", "origin", "destination")
+    if prior_facts is not None:
+        routes = routes.unionByName(prior_facts.select("flight_date", "origin", "destination"))
+    contested = stored_table(contested_labels(routes.distinct().withColumn("route", route_label())))
+    of_contested = lambda legs: legs.withColumn("route", route_label()).join(contested, ["flight_date", "route"])
+    pairs = route_pairs(of_contested(rows)).join(base.select("load_id", "seq", "base_ok"), "load_id")
     decided = spark.createDataFrame([], "seq int, ok boolean")
     if prior_facts is not None:
         prior = (
-            prior_facts.select("flight_date", "origin", "destination")
+            of_contested(prior_facts)
+            .select("flight_date", "origin", "destination", "route")
             .distinct()
             .select(
-                F.lit(None).cast("long").alias("load_id"), "flight_date", "origin", "destination",
-                route_label().alias("route"), F.lit(0).alias("seq"), F.lit(True).alias("base_ok"),
+                F.lit(None).cast("long").alias("load_id"), "flight_date", "origin", "destination", "route",
+                F.lit(0).alias("seq"), F.lit(True).alias("base_ok"),
             )
         )
         pairs = pairs.unionByName(prior)
         decided = spark.createDataFrame([(0, True)], "seq int, ok boolean")
-    touches = cut_lineage(pairs.join(contested_labels(pairs), ["flight_date", "route"]))
+    touches = cut_lineage(pairs)
     # A load bringing two different pairs to one contested group clashes with itself.
     self_clash = (
         touches.groupBy("seq", "flight_date", "route")

@@ -19,7 +19,7 @@ from punctual.operators.facts import build_facts, upsert
 from punctual.operators.loads import load_decisions
 from punctual.plans.transform import TransformJob, fold_loads
 from punctual.schemas import LEG_KEY, TIMESTAMPS
-from punctual.session import cut_lineage, new_work_dir
+from punctual.session import cut_lineage, new_work_dir, stored_table
 from punctual.sources.staged import distinct_rows, read_staged, rows_with_copies
 from punctual.sources.tables import VersionedStore
 
@@ -41,7 +41,7 @@ def staged_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after every staged load, built in one plan."""
     rows = staged_raw(spark, data_dir)
-    return build_facts(rows, cut_lineage(load_decisions(rows)))
+    return build_facts(rows, stored_table(load_decisions(rows)))
 
 
 def published_build(spark: SparkSession, data_dir: str) -> TransformJob:
@@ -80,7 +80,7 @@ DEFAULT_DAY = "2026-03-15"
 def facts_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     """One day's facts. Loads are judged whole, but only that day's rows are folded."""
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows))
+    decisions = stored_table(load_decisions(rows))
     return build_facts(rows.where(F.col("flight_date") == F.lit(dt.date.fromisoformat(day))), decisions)
 
 
@@ -191,7 +191,7 @@ def fact_as_of_time(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01
     """
     moment = _wall_clock(as_of)
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows)).where(F.col("loaded_at") < moment)
+    decisions = stored_table(load_decisions(rows)).where(F.col("loaded_at") < moment)
     return build_facts(rows, decisions)
 
 
@@ -203,7 +203,7 @@ def fact_upsert_single_batch(spark: SparkSession, data_dir: str, cutoff: str = "
     """
     moment = _wall_clock(cutoff)
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows))
+    decisions = stored_table(load_decisions(rows))
     existing = build_facts(rows, decisions.where(F.col("loaded_at") < moment))
     later = decisions.where(F.col("loaded_at") >= moment).select("load_id")
     start = dt.date.fromisoformat(f"{month}-01")
@@ -228,7 +228,7 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     dates it touches only. Returns the refreshed rows.
     """
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows))
+    decisions = stored_table(load_decisions(rows))
     last = decisions.where("accepted").agg(F.max("seq")).first()[0]
     job = TransformJob(spark, VersionedStore(spark, new_work_dir(spark, "tables")))
     last_load = decisions.where(F.col("seq") == last).select("load_id")

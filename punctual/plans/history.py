@@ -16,7 +16,7 @@ from punctual.operators.loads import load_decisions
 from punctual.plans.flights import final_facts, staged_raw, staged_rows
 from punctual.plans.ingest import history_with_uploads
 from punctual.plans.transform import TransformJob, fold_loads
-from punctual.session import cut_lineage, new_work_dir
+from punctual.session import new_work_dir, stored_table
 from punctual.sources.staged import load_sequence
 from punctual.sources.tables import VersionedStore, write_by_date
 
@@ -45,7 +45,7 @@ def feed_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past uploads traced through staging to the facts."""
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows))
+    decisions = stored_table(load_decisions(rows))
     past = spark.read.parquet(f"{data_dir.rstrip('/')}/past_uploads.parquet")
     return history.upload_lineage(past, decisions, accepted_rows(rows, decisions))
 
@@ -62,7 +62,7 @@ def load_withdrawal(spark: SparkSession, data_dir: str, load_id: int | None = No
     All other loads are judged anew. By default the largest accepted load is withdrawn.
     """
     rows = staged_raw(spark, data_dir)
-    decisions = cut_lineage(load_decisions(rows))
+    decisions = stored_table(load_decisions(rows))
     if load_id is None:
         largest = F.max_by("load_id", F.struct("rows", -F.col("load_id")))
         load_id = decisions.where("accepted").agg(largest).first()[0]

@@ -17,7 +17,7 @@ from punctual.operators.kpis import airport_day_kpi, route_day_kpi
 from punctual.operators.loads import load_decisions
 from punctual.plans.flights import final_facts, latest_leg_versions, route_day_delay_kpi, staged_raw
 from punctual.schemas import LEG_KEY
-from punctual.session import cut_lineage, new_work_dir
+from punctual.session import cut_lineage, new_work_dir, stored_table
 from punctual.sources.tables import write_by_date
 
 #: Winter and summer timetable.
@@ -27,7 +27,7 @@ AFTER = (dt.date(2026, 3, 29), dt.date(2026, 6, 30))
 
 def _sourced_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = staged_raw(spark, data_dir)
-    return facts_with_source(rows, cut_lineage(load_decisions(rows)))
+    return facts_with_source(rows, stored_table(load_decisions(rows)))
 
 
 def route_delay_before_after(

@@ -38,7 +38,7 @@ from punctual.schemas import (
     LEG_KEY,
     ROUTE_KPI_SCHEMA,
 )
-from punctual.session import cut_lineage
+from punctual.session import stored_table
 from punctual.sources.tables import VersionedStore, date_folders, write_by_date
 
 LEDGER_SCHEMA = T.StructType(
@@ -93,7 +93,7 @@ class Folded:
 
 def fold_loads(rows: DataFrame, prior_facts: DataFrame | None = None) -> Folded:
     """Validate ``rows`` (distinct staged rows) by load and fold them onto ``prior_facts``."""
-    decisions = cut_lineage(load_decisions(rows, prior_facts))
+    decisions = stored_table(load_decisions(rows, prior_facts))
     versions = leg_versions(prior_facts, accepted_rows(rows, decisions))
     facts = with_delays(latest_per_key(versions)).select(*FACT_COLUMNS)
     return Folded(decisions, versions, facts)

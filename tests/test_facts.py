@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from replay import KEY, airport_kpi, facts_frame, replay, route_kpi
 
 from punctual.operators.facts import build_facts
-from punctual.operators.loads import load_decisions
+from punctual.operators.loads import load_checks, load_decisions
 from punctual.plans import flights
 from punctual.plans.transform import TransformJob
 from punctual.schemas import STAGED_SCHEMA
@@ -217,3 +217,12 @@ def test_an_upload_with_the_id_of_a_staged_load_is_applied(spark, data_dir):
     job.run(staged)
     job.run(ingest.upload_loads(files, lines))
     assert {r["flight_num"] for r in job.facts().collect()} == {"1", "2"}
+
+
+def test_load_checks_count_copies_once(spark):
+    # Made-up rows: (row_id, flight_num, airline); row 1 was delivered twice, leg 7 has three rows.
+    made = [(1, "5", "AA"), (1, "5", "AA"), (2, "6", "A" * 99), (3, "7", "AA"), (4, "7", "AA"), (5, "7", "AA"), (5, "7", "AA")]
+    row = {"load_id": 1, "flight_date": dt.date(2026, 1, 5), "origin": "X", "destination": "Y", "created_at": dt.datetime(2026, 1, 4)}
+    values = [row | {"row_id": i, "flight_num": n, "airline": a} for i, n, a in made]
+    rows = spark.createDataFrame([tuple(v.get(c) for c in STAGED_SCHEMA.fieldNames()) for v in values], STAGED_SCHEMA)
+    assert load_checks(rows).drop("loaded_at").collect() == [(1, 5, 1, 1)]

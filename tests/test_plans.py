@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from punctual.operators import kpis
+from punctual.operators.loads import load_checks
 from punctual.plans import flights
 
 
@@ -27,3 +30,15 @@ def test_staged_scan_reads_only_needed_columns(spark, data_dir):
     rows = flights.staged_rows(spark, f"{data_dir}/sf0.001")
     plan = _plan(rows.select("airline", "flight_date").where("airline = 'ZQ'"))
     assert "PushedFilters: [IsNotNull(airline), EqualTo(airline,ZQ)]" in plan
+
+
+def test_rows_are_not_held_in_hash_tables_by_leg(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for df in (load_checks(flights.staged_raw(spark, folder)), flights.final_facts(spark, folder)):
+        keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(df))
+        assert not [k for k in keys if "flight_num" in k]
+
+
+def test_facts_shuffle_the_staged_rows_once(spark, data_dir):
+    plan = _plan(flights.final_facts(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
