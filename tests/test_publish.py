@@ -95,3 +95,21 @@ def test_streams_open_only_the_periods_they_restate(spark, tmp_path):
     assert {(r["flight_date"], r["legs"], r["final"]) for r in counts} == {(day, 1, day != days[-1]) for day in days}
     windows = requests.latest_windows(spark, str(tmp_path / "latency")).collect()
     assert {(r["window_start"].date(), r["requests"], r["max_ms"]) for r in windows} == {(day, 1, i) for i, day in enumerate(days)}
+
+
+def test_a_backlog_of_small_loads_is_one_batch_and_every_load_emits(spark, tmp_path):
+    # Made-up legs of one day: each load adds a flight of its own.
+    landing, updates = str(tmp_path / "landing"), str(tmp_path / "updates")
+    for i in range(4):
+        leg = list(staged_leg(i, dt.datetime(2026, 1, 5, 9 + i)))
+        leg[STAGED_SCHEMA.fieldNames().index("flight_num")] = str(i)
+        spark.createDataFrame([tuple(leg)], STAGED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    job = TransformJob(spark, VersionedStore(spark, str(tmp_path / "tables")))
+    for checkpoint in ("first", "replayed"):
+        stream = loads.staged_load_stream(spark, landing)
+        loads.start_transform_stream(stream, job, str(tmp_path / checkpoint), updates if checkpoint == "first" else f"{updates}-replayed").awaitTermination()
+    assert job.store.published_versions() == [1]
+    emitted = sink.all_rows(spark, updates)
+    assert {(r["load_id"], r["flights"]) for r in emitted.collect()} == {(i, i + 1) for i in range(4)}
+    for rows in (emitted, sink.all_rows(spark, f"{updates}-replayed")):
+        assert same(loads.restate_airport_updates(rows), job.airport_kpi())
