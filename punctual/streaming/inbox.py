@@ -25,13 +25,13 @@ from punctual.sources import uploads
 from punctual.streaming.sink import write_batch
 
 
-def upload_record_stream(spark: SparkSession, records_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Upload records landing as parquet files, oldest first."""
-    return (
-        spark.readStream.schema(uploads.UPLOAD_FILES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(records_dir)
-    )
+def upload_record_stream(spark: SparkSession, records_dir: str) -> DataFrame:
+    """Upload records landing as parquet files.
+
+    A batch takes all that have landed: every upload is judged by itself, and their
+    texts are read by many tasks, so waiting uploads cost one batch instead of many.
+    """
+    return spark.readStream.schema(uploads.UPLOAD_FILES_SCHEMA).parquet(records_dir)
 
 
 def lines_of_uploads(uploaded: DataFrame, inbox_dir: str) -> DataFrame:
