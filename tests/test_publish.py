@@ -113,3 +113,9 @@ def test_a_backlog_of_small_loads_is_one_batch_and_every_load_emits(spark, tmp_p
     assert {(r["load_id"], r["flights"]) for r in emitted.collect()} == {(i, i + 1) for i in range(4)}
     for rows in (emitted, sink.all_rows(spark, f"{updates}-replayed")):
         assert same(loads.restate_airport_updates(rows), job.airport_kpi())
+
+
+def test_filed_rows_make_one_file_a_period(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4).select((F.col("id") % 2).alias("day"))
+    sink.file_rows(rows, str(tmp_path), 0, F.col("day").cast("string"))
+    assert len(list(tmp_path.glob("period=*/batch_id=0/*.parquet"))) == 2
