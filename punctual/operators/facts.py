@@ -24,13 +24,15 @@ def with_delays(legs: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(versions: DataFrame, order: str = "seq") -> DataFrame:
+def latest_per_key(versions: DataFrame, order: str = "seq", dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """For each leg key, the version with the largest ``order``, all columns kept.
 
     Most legs have few versions, so hash tables of them would hold nearly every row
-    of a task. Sorting takes less memory and can spill.
+    of a task. Sorting takes less memory and can spill. Versions that are already dealt by
+    columns that follow from the leg key aren't shuffled again if ``dealt_by`` names those.
     """
-    later = F.lead(F.lit(True)).over(Window.partitionBy(*LEG_KEY).orderBy(order))
+    leg = [*dealt_by, *(c for c in LEG_KEY if c not in dealt_by)]
+    later = F.lead(F.lit(True)).over(Window.partitionBy(*leg).orderBy(order))
     return versions.withColumn("outdated", later).where(F.col("outdated").isNull()).drop("outdated")
 
 

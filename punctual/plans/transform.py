@@ -39,7 +39,7 @@ from punctual.schemas import (
     ROUTE_KPI_SCHEMA,
 )
 from punctual.session import stored_table
-from punctual.sources.tables import VersionedStore, date_folders, write_by_date
+from punctual.sources.tables import VersionedStore, date_folders, deal_by_date, write_by_date, write_dealt
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -88,15 +88,12 @@ class Folded:
 
     decisions: DataFrame  # load_id, seq, loaded_at, rows, repeated_keys, too_long, label_clash, accepted
     versions: DataFrame  # every leg version, prior facts as seq 0
-    facts: DataFrame
 
 
 def fold_loads(rows: DataFrame, prior_facts: DataFrame | None = None) -> Folded:
     """Validate ``rows`` (distinct staged rows) by load and fold them onto ``prior_facts``."""
     decisions = stored_table(load_decisions(rows, prior_facts))
-    versions = leg_versions(prior_facts, accepted_rows(rows, decisions))
-    facts = with_delays(latest_per_key(versions)).select(*FACT_COLUMNS)
-    return Folded(decisions, versions, facts)
+    return Folded(decisions, leg_versions(prior_facts, accepted_rows(rows, decisions)))
 
 
 def run_report(folded: Folded, run_offset: int = 0, duration_ms: int | None = None,
@@ -229,7 +226,10 @@ class TransformJob:
         hint = folded.decisions.agg(F.sum("rows")).first()[0] or 0
         if prior is not None:
             hint += prior.count()
-        write_by_date(folded.facts, self.store.part_path("facts", target), LEG_KEY, rows_hint=hint, dates_hint=len(touched))
+        # Versions are dealt as the table is filed, so the facts needn't be shuffled again to be written.
+        dealt = deal_by_date(folded.versions, LEG_KEY, rows_hint=hint, dates_hint=len(touched))
+        latest = with_delays(latest_per_key(dealt, dealt_by=("flight_date", "bucket")))
+        write_dealt(latest.select(*FACT_COLUMNS), self.store.part_path("facts", target))
         merged = folded.decisions.where("accepted").agg(F.sum("rows")).first()[0] or 0
         self._step("refresh_fact", merged)
         written = self.store.written_parts("facts", target)

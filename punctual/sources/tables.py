@@ -56,26 +56,31 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def write_by_date(df: DataFrame, path: str, key: list[str], rows_hint: int | None = None,
-                  dates_hint: int | None = None, by: str = "flight_date") -> None:
-    """Write ``df`` partitioned by ``by`` with a bounded number of files per date.
+def deal_by_date(df: DataFrame, key: list[str], rows_hint: int | None = None, dates_hint: int | None = None,
+                 by: str = "flight_date") -> DataFrame:
+    """``df`` shuffled by ``by`` and a new column ``bucket``, for :func:`write_dealt`.
 
-    Rows are spread over ``files_per_date`` buckets of each date by a hash of
-    ``key``, sized from the row estimate so a large date is written by many
-    tasks and a small one by one. Whatever an earlier, stopped write left in
-    ``path`` is replaced, also on dates that ``df`` doesn't have.
+    Rows are spread over the buckets of each date by a hash of ``key``. Their number
+    is sized from the row estimate, so a large date is written by many tasks and a small one by one.
     """
     files_per_date = 1
     if rows_hint and dates_hint:
         files_per_date = max(1, math.ceil(rows_hint / max(dates_hint, 1) / ROWS_PER_FILE))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(files_per_date))
-    (
-        df.repartition(F.col(by), bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(by)
-        .parquet(path)
-    )
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(files_per_date))).repartition(by, "bucket")
+
+
+def write_dealt(df: DataFrame, path: str, by: str = "flight_date") -> None:
+    """Write rows dealt by :func:`deal_by_date` partitioned by ``by``, with a file for each bucket of a date.
+
+    Whatever an earlier, stopped write left in ``path`` is replaced, also on dates that ``df`` doesn't have.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(by).parquet(path)
+
+
+def write_by_date(df: DataFrame, path: str, key: list[str], rows_hint: int | None = None,
+                  dates_hint: int | None = None, by: str = "flight_date") -> None:
+    """Write ``df`` partitioned by ``by`` with a bounded number of files per date."""
+    write_dealt(deal_by_date(df, key, rows_hint, dates_hint, by).drop("bucket"), path, by)
 
 
 def date_folders(dates: DataFrame) -> set[str]:

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import re
 
-from punctual.operators import kpis
+from punctual.operators import kpis, rotations
+from punctual.operators.changes import route_kpi_change_per_load
+from punctual.operators.facts import latest_per_key
 from punctual.operators.loads import load_checks
-from punctual.plans import flights
+from punctual.plans import flights, ingest
+from punctual.plans.transform import TransformJob
+from punctual.schemas import LEG_KEY
+from punctual.sources.tables import deal_by_date
 
 
 def _plan(df) -> str:
@@ -42,3 +47,9 @@ def test_rows_are_not_held_in_hash_tables_by_leg(spark, data_dir):
 def test_facts_shuffle_the_staged_rows_once(spark, data_dir):
     plan = _plan(flights.final_facts(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_published_facts_are_dealt_once(spark, data_dir):
+    versions = flights.staged_raw(spark, f"{data_dir}/sf0.001").withColumnRenamed("load_id", "seq")
+    dealt = deal_by_date(versions, LEG_KEY, rows_hint=5_000_000, dates_hint=1)
+    assert _plan(latest_per_key(dealt, dealt_by=("flight_date", "bucket"))).count("Exchange hashpartitioning") == 1
