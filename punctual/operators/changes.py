@@ -6,10 +6,16 @@ holding the leg), so the history of many runs is reported in one pass.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, mean_2dp, p90_2dp, route_label
+from punctual.functions.delays import arr_delay_minutes, dep_delay_minutes, rounded_ratio, route_label
 from punctual.schemas import LEG_KEY, TIMESTAMPS
 
 
@@ -100,33 +106,63 @@ def cumulative_key_counts(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _route_day_figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Flights, sum of delays and tenfold 90th percentile of a route-day before and after each load that touches it.
+
+    Rows are ``(flight_date, route, seq, delay, replaced)``, sorted by the first three.
+    Only the delays of the present route-day are held.
+    """
+
+    def figures() -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, day in groupby(rows, itemgetter(0, 1)):
+            held, total, before = [], 0, (None, None, None)
+            for seq, steps in groupby(day, itemgetter(2)):
+                for *_, delay, replaced in steps:
+                    insort(held, delay)
+                    total += delay
+                    if replaced is not None:
+                        del held[bisect_left(held, replaced)]
+                        total -= replaced
+                place, tenths = divmod(9 * (len(held) - 1), 10)
+                above = held[min(place + 1, len(held) - 1)]
+                now = (len(held), total, 10 * held[place] + tenths * (above - held[place]))
+                yield seq, *before, *now
+                before = now
+
+    names = ["seq", "old_flights", "old_total", "old_p90", "flights", "total", "p90"]
+    for rows in batched(figures(), 10_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+
+
 def route_kpi_change_per_load(versions: DataFrame) -> DataFrame:
     """Per load ``seq``: route-day KPI rows it created and rows whose figures changed.
 
-    A leg version holds from its load until the leg's next one. Each load that
-    touches a route-day meets the versions that hold at that time, which gives
-    the route-day's figures after the load, to be compared with those before.
+    Each leg version adds its delay to its route-day and takes back the one it
+    replaces. Going through a route-day's versions in load order gives its figures after
+    every load, so the work grows with the versions, not with loads times legs.
     """
-    later = F.lead("seq").over(Window.partitionBy(*LEG_KEY).orderBy("seq"))
-    held = versions.select(
-        "flight_date", route_label().alias("route"), F.col("seq").alias("since"), later.alias("until"),
-        F.coalesce(dep_delay_minutes(), F.lit(0)).alias("delay"),
+    leg = Window.partitionBy("flight_date", "route", *LEG_KEY[1:]).orderBy("seq")
+    delay = F.coalesce(dep_delay_minutes(), F.lit(0)).alias("delay")
+    # Delivered copies of a row follow their original with the same seq and are skipped.
+    steps = (
+        versions.select(*LEG_KEY, route_label().alias("route"), "seq", delay)
+        .repartition("flight_date", "route")
+        .select("flight_date", "route", "seq", "delay", F.lag("delay").over(leg).alias("replaced"), F.lag("seq").over(leg).alias("prev_seq"))
+        .where(~F.col("prev_seq").eqNullSafe(F.col("seq")))
+        .drop("prev_seq")
+        .sortWithinPartitions("flight_date", "route", "seq")
     )
-    loads = versions.select("flight_date", route_label().alias("route"), "seq").distinct()
-    holds = (F.col("since") <= F.col("seq")) & (F.col("until").isNull() | (F.col("seq") < F.col("until")))
-    figures = (
-        loads.join(held, ["flight_date", "route"])
-        .where(holds)
-        .groupBy("flight_date", "route", "seq")
-        .agg(F.struct(F.count(F.lit(1)), mean_2dp("delay"), p90_2dp("delay")).alias("now"))
+    figures = steps.mapInArrow(
+        _route_day_figures, "seq long, old_flights long, old_total long, old_p90 long, flights long, total long, p90 long"
     )
-    before = F.lag("now").over(Window.partitionBy("flight_date", "route").orderBy("seq"))
+    before = F.struct("old_flights", rounded_ratio(F.col("old_total"), F.col("old_flights")), "old_p90")
+    now = F.struct("flights", rounded_ratio(F.col("total"), F.col("flights")), "p90")
     return (
-        figures.withColumn("before", before)
-        .where("seq > 0")
+        figures.where("seq > 0")
         .groupBy("seq")
         .agg(
-            F.count_if(F.col("before").isNull()).alias("new_rows"),
-            F.count_if(F.col("before").isNotNull() & (F.col("before") != F.col("now"))).alias("changed_rows"),
+            F.count_if(F.col("old_flights").isNull()).alias("new_rows"),
+            F.count_if(F.col("old_flights").isNotNull() & (before != now)).alias("changed_rows"),
         )
     )

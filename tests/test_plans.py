@@ -53,3 +53,9 @@ def test_published_facts_are_dealt_once(spark, data_dir):
     versions = flights.staged_raw(spark, f"{data_dir}/sf0.001").withColumnRenamed("load_id", "seq")
     dealt = deal_by_date(versions, LEG_KEY, rows_hint=5_000_000, dates_hint=1)
     assert _plan(latest_per_key(dealt, dealt_by=("flight_date", "bucket"))).count("Exchange hashpartitioning") == 1
+
+
+def test_kpi_changes_do_not_join_loads_with_legs(spark, data_dir):
+    versions = flights.staged_raw(spark, f"{data_dir}/sf0.001").withColumnRenamed("load_id", "seq")
+    plan = _plan(route_kpi_change_per_load(versions))
+    assert "Join" not in plan and "MapInArrow" in plan
