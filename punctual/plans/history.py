@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from punctual.operators import history
 from punctual.operators.facts import accepted_rows, build_facts
 from punctual.operators.loads import load_decisions
-from punctual.plans.flights import final_facts, staged_raw, staged_rows
+from punctual.plans.flights import staged_raw
 from punctual.plans.ingest import history_with_uploads
 from punctual.plans.transform import TransformJob, fold_loads
 from punctual.session import new_work_dir, stored_table
-from punctual.sources.staged import load_sequence
 from punctual.sources.tables import VersionedStore, write_by_date
 
 
@@ -75,15 +74,16 @@ def rejected_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The rows set aside are written with their faults beside the recovered tables.
     """
-    rows = staged_rows(spark, data_dir)
+    rows = staged_raw(spark, data_dir)
+    decisions = stored_table(load_decisions(rows))
     out = new_work_dir(spark, "set-aside")
-    history.offending_rows(rows).write.mode("overwrite").parquet(out)
+    history.offending_rows(rows, decisions).write.mode("overwrite").parquet(out)
     aside = spark.read.parquet(out).select("row_id")
     # A load keeps its place in the order, even if its earliest row is set aside.
     good = (
         rows.join(aside, "row_id", "left_anti")
-        .join(load_sequence(rows).select("load_id", "loaded_at"), "load_id")
+        .join(decisions.select("load_id", "loaded_at"), "load_id")
         .withColumn("created_at", F.col("loaded_at"))
         .select(*rows.columns)
     )
-    return history.fact_differences(final_facts(spark, data_dir), _published(spark, good).facts())
+    return history.fact_differences(build_facts(rows, decisions), _published(spark, stored_table(good)).facts())

@@ -112,6 +112,13 @@ def test_offending_rows_by_fault(spark):
     assert _replay_rows(df.toPandas())[1] == expected
 
 
+def test_copies_of_offending_rows_are_set_aside_once(spark):
+    # Made-up rows: row 1 was delivered twice, rows 2 and 3 have one leg key.
+    rows = [_leg(1, 1, "TOOLONG", "E"), _leg(1, 1, "TOOLONG", "E"), _leg(2, 1, "D", "E"), _leg(3, 1, "D", "E")]
+    df = spark.createDataFrame(rows, STAGED_SCHEMA).select(*STAGED_COLUMNS)
+    assert sorted(r["row_id"] for r in operators.offending_rows(df).collect()) == [1, 2, 3]
+
+
 def _same(a, b) -> bool:
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
