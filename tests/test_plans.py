@@ -59,3 +59,10 @@ def test_kpi_changes_do_not_join_loads_with_legs(spark, data_dir):
     versions = flights.staged_raw(spark, f"{data_dir}/sf0.001").withColumnRenamed("load_id", "seq")
     plan = _plan(route_kpi_change_per_load(versions))
     assert "Join" not in plan and "MapInArrow" in plan
+
+
+def test_upload_lines_are_parsed_once(spark, data_dir, monkeypatch):
+    applied = []
+    monkeypatch.setattr(TransformJob, "run", lambda job, rows: applied.append(rows))
+    ingest.history_with_uploads(spark, f"{data_dir}/sf0.001")
+    assert not [f for f in applied[1].inputFiles() if "upload_lines" in f]
