@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from punctual.operators.running import with_running_max
 from punctual.schemas import LEG_KEY
 from punctual.session import cut_lineage
 
+#: Microseconds of a day.
+DAY = 86_400_000_000
+
 
 def double_counted(legs: DataFrame) -> DataFrame:
     """Legs of flights that the facts hold under several leg keys, with the ``row_id`` of the leg that is kept.
@@ -44,35 +50,84 @@ def _minutes_after(time: Column, minutes: int) -> Column:
     return time + F.make_dt_interval(mins=F.lit(minutes))
 
 
+def _under_limit(values: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each of ``ends`` how many of ``values[:end]`` are under its limit.
+
+    The first ``end`` values are blocks of sizes that are powers of two, one for each bit of ``end``.
+    """
+    ordered, size = np.sort(values), len(values) + 1
+    ranks, limits = np.searchsorted(ordered, values), np.searchsorted(ordered, limits)
+    found = np.zeros(len(ends), dtype=np.int64)
+    for bit in range(len(values).bit_length()):
+        used = np.flatnonzero(ends >> bit & 1)
+        block = (ends[used] >> bit) - 1
+        by_block = np.sort((np.arange(len(values)) >> bit) * size + ranks)
+        found[used] += np.searchsorted(by_block, block * size + limits[used]) - (block << bit)
+    return found
+
+
+def _connections(landing: pa.Table, leaving: pa.Table) -> pa.Table:
+    """Connections between the legs that land at an airport and those that leave it on one day, and how many were lost.
+
+    Counts all legs that leave in time and takes off those that fly back.
+    """
+    earliest, latest, ready = (landing.column(c).to_numpy() for c in ("earliest", "latest", "ready"))
+    planned, left = (leaving.column(c).to_numpy() for c in ("planned", "left"))
+    targets = leaving.column("target").unique()
+    target = pc.index_in(leaving.column("target"), value_set=targets).to_numpy().astype(np.int64)
+    source = pc.index_in(landing.column("source"), value_set=targets).fill_null(len(targets)).to_numpy().astype(np.int64)
+    counts = []
+    for leg, back in ((target * 0, source * 0), (target, source)):
+        place = leg * DAY + planned
+        order = np.argsort(place)
+        first = np.searchsorted(place[order], back * DAY + earliest)
+        last = np.searchsorted(place[order], back * DAY + latest, side="right")
+        lost = _under_limit(left[order], last, ready) - _under_limit(left[order], first, ready)
+        counts.append(((last - first).sum(), lost.sum()))
+    (connections, lost), (returning, lost_returning) = counts
+    airport = (landing if landing.num_rows else leaving).column("airport")[:1]
+    return pa.table({"airport": airport, "connections": [connections - returning], "lost": [lost - lost_returning]})
+
+
 def lost_connections(facts: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
     """Planned connections per airport, and how many delays broke.
 
     A leg connects to those that leave its destination ``shortest`` to ``longest`` minutes
-    after it lands, unless they fly back. Departures are filed by airport and stretch of
-    time, and a landing looks only into the stretches in which a connection can leave.
+    after it lands, unless they fly back. Legs are filed by airport and day, a landing
+    under each day on which a connection can leave. Connections are counted from sorted
+    times, not listed, as their number grows with the square of the legs.
     """
-    width = max(longest - shortest, 1)
-    stretch = lambda time: F.floor(F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), time) / width)
+    micros = lambda time: F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    day = lambda time: F.floor(time / DAY)
+    of_day = lambda time: time - F.col("day") * DAY
     landing = facts.select(
         F.col("destination").alias("airport"),
         F.col("origin").alias("source"),
-        _minutes_after(F.col("sched_arr_ts"), shortest).alias("earliest"),
-        _minutes_after(F.col("sched_arr_ts"), longest).alias("latest"),
-        _minutes_after(F.coalesce("actual_arr_ts", "sched_arr_ts"), shortest).alias("ready"),
-    ).where(F.col("earliest").isNotNull())
-    landing = landing.withColumn("stretch", F.explode(F.sequence(stretch(F.col("earliest")), stretch(F.col("latest")))))
+        micros(_minutes_after(F.col("sched_arr_ts"), shortest)).alias("earliest"),
+        micros(_minutes_after(F.col("sched_arr_ts"), longest)).alias("latest"),
+        micros(_minutes_after(F.coalesce("actual_arr_ts", "sched_arr_ts"), shortest)).alias("ready"),
+    ).where(F.col("earliest") <= F.col("latest"))
+    landing = landing.withColumn("day", F.explode(F.sequence(day(F.col("earliest")), day(F.col("latest"))))).select(
+        "airport", "day", "source", "ready",
+        F.greatest(of_day(F.col("earliest")), F.lit(0)).alias("earliest"),
+        F.least(of_day(F.col("latest")), F.lit(DAY - 1)).alias("latest"),
+    )
     leaving = facts.where(F.col("sched_dep_ts").isNotNull()).select(
         F.col("origin").alias("airport"),
         F.col("destination").alias("target"),
-        F.col("sched_dep_ts").alias("planned"),
-        F.coalesce("actual_dep_ts", "sched_dep_ts").alias("left"),
-        stretch(F.col("sched_dep_ts")).alias("stretch"),
+        micros(F.col("sched_dep_ts")).alias("planned"),
+        micros(F.coalesce("actual_dep_ts", "sched_dep_ts")).alias("left"),
     )
-    pairs = landing.join(leaving, ["airport", "stretch"]).where((F.col("source") != F.col("target")) & F.col("planned").between(F.col("earliest"), F.col("latest")))
-    lost = F.count_if(F.col("left") < F.col("ready"))
-    return pairs.groupBy("airport").agg(
-        F.count(F.lit(1)).alias("connections"), lost.alias("lost"), rounded_ratio(100 * lost, F.count(F.lit(1)), 5).alias("lost_pct")
+    leaving = leaving.withColumn("day", day(F.col("planned"))).withColumn("planned", of_day(F.col("planned")))
+    counts = (
+        landing.groupBy("airport", "day")
+        .cogroup(leaving.groupBy("airport", "day"))
+        .applyInArrow(_connections, "airport string, connections long, lost long")
     )
+    connections, lost = F.sum("connections"), F.sum("lost")
+    return counts.groupBy("airport").agg(
+        connections.alias("connections"), lost.alias("lost"), rounded_ratio(100 * lost, connections, 5).alias("lost_pct")
+    ).where("connections > 0")
 
 
 def on_ground(legs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from punctual.operators.facts import facts_with_source
 from punctual.operators.kpis import airport_day_kpi, route_day_kpi
 from punctual.operators.loads import load_decisions
 from punctual.plans.flights import final_facts, latest_leg_versions, route_day_delay_kpi, staged_raw
-from punctual.schemas import LEG_KEY
+from punctual.schemas import LEG_KEY, TIMESTAMPS
 from punctual.session import cut_lineage, new_work_dir, stored_table
 from punctual.sources.tables import write_by_date
 
@@ -68,7 +68,9 @@ def double_counted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_connections_by_airport(spark: SparkSession, data_dir: str, shortest: int = 45, longest: int = 180) -> DataFrame:
     """Planned connections between legs per airport, and how many of them delays broke."""
-    return rotations.lost_connections(final_facts(spark, data_dir), shortest, longest)
+    # Legs are read twice, as they land and as they leave.
+    facts = stored_table(final_facts(spark, data_dir).select("origin", "destination", *TIMESTAMPS))
+    return rotations.lost_connections(facts, shortest, longest)
 
 
 def aircraft_on_ground_peak(spark: SparkSession, data_dir: str) -> DataFrame:

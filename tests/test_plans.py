@@ -66,3 +66,8 @@ def test_upload_lines_are_parsed_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(TransformJob, "run", lambda job, rows: applied.append(rows))
     ingest.history_with_uploads(spark, f"{data_dir}/sf0.001")
     assert not [f for f in applied[1].inputFiles() if "upload_lines" in f]
+
+
+def test_connections_are_counted_without_listing_them(spark, data_dir):
+    facts = flights.staged_raw(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in _plan(rotations.lost_connections(facts))
