@@ -12,7 +12,7 @@ from punctual.functions.delays import rounded_ratio
 from punctual.functions.text import is_blank
 from punctual.operators.running import with_running_max
 from punctual.schemas import LEG_KEY
-from punctual.session import cut_lineage
+from punctual.session import stored_table
 
 #: Microseconds of a day.
 DAY = 86_400_000_000
@@ -27,16 +27,21 @@ def double_counted(legs: DataFrame) -> DataFrame:
 
     Legs are compared with those before them in their month; from earlier months only
     the latest arrival and the latest start of a flight are carried on, so no task holds
-    all legs of an aircraft.
+    all legs of an aircraft. Flights are told apart only where an aircraft has overlapping
+    legs on a route.
     """
     aircraft = ["tail_num", "origin", "destination"]
     month = F.trunc(F.col("sched_dep_ts").cast("date"), "month").alias("month")
-    flown = legs.where(~is_blank("tail_num") & (F.col("sched_dep_ts") < F.col("sched_arr_ts"))).select("*", month)
+    flown = legs.where(~is_blank("tail_num") & (F.col("sched_dep_ts") < F.col("sched_arr_ts"))).select(
+        *LEG_KEY, "tail_num", "sched_dep_ts", "sched_arr_ts", "row_id", "seq", month
+    )
     order = ["sched_dep_ts", "sched_arr_ts", "row_id"]
     timed = with_running_max(flown, aircraft, "month", order, "sched_arr_ts", "landed", current=False)
     starts = F.col("landed").isNull() | (F.col("sched_dep_ts") >= F.col("landed"))
-    marked = timed.withColumn("start", F.when(starts, F.col("sched_dep_ts")))
-    flights = with_running_max(cut_lineage(marked.drop("landed")), aircraft, "month", order, "start", "flight")
+    marked = stored_table(timed.withColumn("start", F.when(starts, F.col("sched_dep_ts"))).drop("landed"))
+    overlapping = stored_table(marked.where(F.col("start").isNull()).select(*aircraft).distinct())
+    shared = stored_table(marked.join(overlapping, aircraft, "left_semi"))
+    flights = with_running_max(shared, aircraft, "month", order, "start", "flight")
     kept = (
         flights.groupBy(*aircraft, "flight")
         .agg(F.max(F.struct("seq", "row_id")).alias("kept"), F.count(F.lit(1)).alias("legs"))

@@ -17,7 +17,7 @@ from punctual.operators.kpis import airport_day_kpi, route_day_kpi
 from punctual.operators.loads import load_decisions
 from punctual.plans.flights import final_facts, latest_leg_versions, route_day_delay_kpi, staged_raw
 from punctual.schemas import LEG_KEY, TIMESTAMPS
-from punctual.session import cut_lineage, new_work_dir, stored_table
+from punctual.session import new_work_dir, stored_table
 from punctual.sources.tables import write_by_date
 
 #: Winter and summer timetable.
@@ -55,7 +55,7 @@ def double_counted_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     Sets their surplus legs apart and writes both KPI tables without them.
     """
     out = new_work_dir(spark, "double-counted")
-    facts = cut_lineage(_sourced_facts(spark, data_dir))
+    facts = stored_table(_sourced_facts(spark, data_dir))
     rotations.double_counted(facts).write.parquet(f"{out}/flights")
     found = spark.read.parquet(f"{out}/flights")
     surplus = found.where("row_id <> kept_row_id").select(*LEG_KEY)

@@ -143,6 +143,16 @@ def test_double_counted_flights_equal_comparison_of_all_pairs(spark):
     assert {r["row_id"]: r["kept_row_id"] for r in got} == expected and len(got) == len(expected) > 10
 
 
+def test_only_legs_of_overlapping_flights_are_gone_through_again(spark):
+    start = dt.datetime(2026, 3, 1, 8)
+    leg = lambda i, tail, leave: (leave.date(), "X", str(i), "AAA", "BBB", tail, i, 1, leave, leave + dt.timedelta(minutes=60))
+    legs = [leg(i, f"T{i}", start) for i in range(50)] + [leg(50, "T0", start + dt.timedelta(minutes=30)), leg(51, "T0", start + dt.timedelta(days=40))]
+    found = rotations.double_counted(spark.createDataFrame(legs, LEGS))
+    assert sorted((r["row_id"], r["kept_row_id"]) for r in found.collect()) == [(0, 50), (50, 50)]
+    again = spark.read.parquet(*found.inputFiles())
+    assert {r["tail_num"] for r in again.collect()} == {"T0"} and again.count() == 3
+
+
 def test_lost_connections_equal_comparison_of_all_pairs(spark, folder, facts):
     expected = defaultdict(lambda: [0, 0])
     leaving = defaultdict(list)
